@@ -30,7 +30,13 @@ def normalize_chart(lines: DataFrame) -> DataFrame:
     """Chart lines (latest download per path) to normalised chart rows:
     track id from the URI, ranks and streams as strict integers (null when
     not an optional '-' and ASCII digits), region and date from the path."""
-    latest = with_path_parts(latest_chart_lines(lines))
+    return normalize_lines(latest_chart_lines(lines)).drop("fetched_at")
+
+
+def normalize_lines(lines: DataFrame) -> DataFrame:
+    """Row-by-row part of the normalisation, keeping `fetched_at` so the
+    latest-download rule can run later (as the streaming ingest does)."""
+    latest = with_path_parts(lines)
     return latest.select(
         "file_path",
         "line_no",
@@ -43,9 +49,15 @@ def normalize_chart(lines: DataFrame) -> DataFrame:
         strict_int("streams", "bigint").alias("stream_count"),
         "region",
         "chart_date",
+        "fetched_at",
     )
 
 
+def latest_normalized(rows: DataFrame) -> DataFrame:
+    """The latest-download rule applied to normalised rows."""
+    return latest_chart_lines(rows).select(*NORMALIZED_COLUMNS)
+
+
 def chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised rows of every chart date."""
     return normalize_chart(read_table(spark, tables_dir, "chart_lines"))
@@ -128,3 +140,9 @@ def run_counts_of(lines: DataFrame, new_ids: DataFrame) -> DataFrame:
         F.coalesce(F.col("accepted").cast("bigint"), zero).alias("accepted"),
         F.coalesce(F.col("new_tracks").cast("bigint"), zero).alias("new_tracks"),
     )
+
+
+def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from chartloom.operators.fetch import new_track_ids
+
+    return run_counts_of(read_table(spark, tables_dir, "chart_lines"), new_track_ids(spark, tables_dir))
