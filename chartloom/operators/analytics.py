@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartloom.operators.catalogue import Catalogue
-from chartloom.operators.charts import chart_facts, chart_rows
-from chartloom.operators.fansite import FanSite
+from chartloom.operators.catalogue import ACCEPTED_CATALOGUE_CTE, Catalogue
+from chartloom.operators.charts import CHART_FACTS_CTE, chart_facts, chart_rows
+from chartloom.operators.fansite import ACCEPTED_FANSITE_CTE, FanSite
 
 DEFAULT_EXCLUDED = ("global",)
 
@@ -153,3 +153,59 @@ def genre_stream_share(spark: SparkSession, tables_dir: str, **filters) -> DataF
 
 def genre_share_by_region(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     return genre_share_by_region_of(facts_for(spark, tables_dir, **filters), FanSite.of(spark, tables_dir).tags())
+
+
+# Reference SQL (DuckDB, raw tables as views under their names).
+FILTERED_FACTS_CTE = CHART_FACTS_CTE + r""",
+ff AS (SELECT * FROM facts WHERE region NOT IN ('global'))"""
+
+STREAMS_BY_REGION_SQL = "WITH " + FILTERED_FACTS_CTE + r"""
+SELECT region, CAST(sum(stream_count) AS BIGINT) AS streams, CAST(count(*) AS BIGINT) AS lines
+FROM ff GROUP BY region"""
+
+DAILY_STREAMS_BY_REGION_SQL = "WITH " + FILTERED_FACTS_CTE + r"""
+SELECT region, chart_date, CAST(sum(stream_count) AS BIGINT) AS streams, CAST(count(DISTINCT track_id) AS BIGINT) AS tracks
+FROM ff GROUP BY region, chart_date"""
+
+TOP_TRACKS_SQL = "WITH " + FILTERED_FACTS_CTE + ", " + ACCEPTED_CATALOGUE_CTE + r""",
+ts AS (SELECT track_id, CAST(sum(stream_count) AS BIGINT) AS streams FROM ff GROUP BY track_id),
+top AS (SELECT * FROM ts ORDER BY streams DESC, track_id ASC LIMIT 10),
+names AS (SELECT track_id, min(name) AS name FROM tracks_acc GROUP BY track_id)
+SELECT CAST(row_number() OVER (ORDER BY t.streams DESC, t.track_id ASC) AS INTEGER) AS rank, t.track_id, n.name, t.streams
+FROM top t LEFT JOIN names n USING (track_id)"""
+
+TOP_TRACKS_BY_REGION_SQL = "WITH " + FILTERED_FACTS_CTE + ", " + ACCEPTED_CATALOGUE_CTE + r""",
+ts AS (SELECT region, track_id, CAST(sum(stream_count) AS BIGINT) AS streams FROM ff GROUP BY region, track_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY region ORDER BY streams DESC, track_id ASC) AS INTEGER) AS rank FROM ts),
+names AS (SELECT track_id, min(name) AS name FROM tracks_acc GROUP BY track_id)
+SELECT r.region, r.rank, r.track_id, n.name, r.streams
+FROM ranked r LEFT JOIN names n USING (track_id) WHERE r.rank <= 10"""
+
+TOP_ARTISTS_SQL = "WITH " + FILTERED_FACTS_CTE + ", " + ACCEPTED_CATALOGUE_CTE + r""",
+ts AS (SELECT track_id, sum(stream_count) AS streams FROM ff GROUP BY track_id),
+links AS (SELECT DISTINCT track_id, artist_id FROM bridge_acc),
+per_artist AS (
+  SELECT l.artist_id, CAST(sum(ts.streams) AS BIGINT) AS streams, CAST(count(*) AS BIGINT) AS tracks
+  FROM ts JOIN links l USING (track_id) GROUP BY l.artist_id
+),
+top AS (SELECT * FROM per_artist ORDER BY streams DESC, artist_id ASC LIMIT 10),
+names AS (SELECT artist_id, min(name) AS name FROM artists_acc GROUP BY artist_id)
+SELECT CAST(row_number() OVER (ORDER BY t.streams DESC, t.artist_id ASC) AS INTEGER) AS rank, t.artist_id, n.name, t.streams, t.tracks
+FROM top t LEFT JOIN names n USING (artist_id)"""
+
+GENRE_STREAM_SHARE_SQL = "WITH " + FILTERED_FACTS_CTE + ", " + ACCEPTED_FANSITE_CTE + r""",
+ts AS (SELECT track_id, sum(stream_count) AS streams FROM ff GROUP BY track_id),
+per_tag AS (
+  SELECT t.tags AS tag, CAST(sum(ts.streams) AS BIGINT) AS streams
+  FROM ts JOIN (SELECT DISTINCT track_id, tags FROM tags_acc) t USING (track_id) GROUP BY t.tags
+)
+SELECT tag, streams, CAST(streams AS DOUBLE) / CAST(sum(streams) OVER () AS DOUBLE) AS share FROM per_tag"""
+
+GENRE_SHARE_BY_REGION_SQL = "WITH " + FILTERED_FACTS_CTE + ", " + ACCEPTED_FANSITE_CTE + r""",
+ts AS (SELECT region, track_id, sum(stream_count) AS streams FROM ff GROUP BY region, track_id),
+per_tag AS (
+  SELECT ts.region, t.tags AS tag, CAST(sum(ts.streams) AS BIGINT) AS streams
+  FROM ts JOIN (SELECT DISTINCT track_id, tags FROM tags_acc) t USING (track_id) GROUP BY ts.region, t.tags
+  HAVING sum(ts.streams) > 0
+)
+SELECT region, tag, streams, CAST(streams AS DOUBLE) / CAST(sum(streams) OVER (PARTITION BY region) AS DOUBLE) AS share FROM per_tag"""

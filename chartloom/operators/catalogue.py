@@ -129,3 +129,112 @@ def catalogue_versions_of(cat: Catalogue) -> DataFrame:
 
 def catalogue_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue_versions_of(Catalogue.of(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, raw tables as views under their names).
+CATALOGUE_ROWS_CTE = r"""
+cat_docs AS (SELECT DISTINCT object_key, kind, run_date, payload FROM catalogue_docs),
+track_docs AS (
+  SELECT object_key, run_date,
+    json_extract_string(payload, '$.id') AS track_id,
+    json_extract_string(payload, '$.album.id') AS album_id,
+    json_extract_string(payload, '$.name') AS name,
+    CASE WHEN json_type(payload, '$.duration_ms') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(payload, '$.duration_ms') AS BIGINT) END AS duration_ms,
+    CASE WHEN json_type(payload, '$.artists') = 'ARRAY' THEN json_extract_string(payload, '$.artists[*].id') END AS artist_ids
+  FROM cat_docs WHERE kind = 'track'
+),
+album_docs AS (
+  SELECT object_key, run_date,
+    json_extract_string(payload, '$.id') AS album_id,
+    json_extract_string(payload, '$.name') AS name,
+    CASE WHEN json_type(payload, '$.total_tracks') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(payload, '$.total_tracks') AS INTEGER) END AS total_tracks,
+    json_extract_string(payload, '$.album_type') AS album_type,
+    json_extract_string(payload, '$.release_date') AS release_date,
+    json_extract_string(payload, '$.release_date_precision') AS release_date_precision
+  FROM cat_docs WHERE kind = 'album'
+),
+artist_docs AS (
+  SELECT object_key, run_date,
+    json_extract_string(payload, '$.id') AS artist_id,
+    json_extract_string(payload, '$.name') AS name,
+    json_extract_string(payload, '$.type') AS type
+  FROM cat_docs WHERE kind = 'artist'
+),
+bridge_rows AS (
+  SELECT run_date, track_id, unnest(artist_ids) AS artist_id FROM track_docs
+)"""
+
+ACCEPTED_CATALOGUE_CTE = CATALOGUE_ROWS_CTE + r""",
+tracks_acc AS (
+  SELECT DISTINCT track_id, album_id, name, duration_ms FROM track_docs
+  WHERE nullif(track_id, '') IS NOT NULL AND nullif(album_id, '') IS NOT NULL
+    AND nullif(name, '') IS NOT NULL AND duration_ms IS NOT NULL
+),
+albums_typed AS (
+  SELECT *, CASE WHEN substr(release_date, 1, 4) <> '0000' THEN TRY_CAST(
+      CASE WHEN regexp_full_match(release_date, '[0-9]{4}') THEN release_date || '-01-01'
+           WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}') THEN release_date || '-01'
+           WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN release_date END AS DATE) END AS release_day
+  FROM album_docs
+),
+albums_acc AS (
+  SELECT DISTINCT album_id, name, total_tracks, album_type, release_day AS release_date, release_date_precision
+  FROM albums_typed
+  WHERE nullif(album_id, '') IS NOT NULL AND nullif(name, '') IS NOT NULL AND total_tracks IS NOT NULL
+    AND nullif(album_type, '') IS NOT NULL AND release_day IS NOT NULL AND nullif(release_date_precision, '') IS NOT NULL
+),
+artists_acc AS (
+  SELECT DISTINCT artist_id, name, type FROM artist_docs
+  WHERE nullif(artist_id, '') IS NOT NULL AND nullif(name, '') IS NOT NULL AND nullif(type, '') IS NOT NULL
+),
+bridge_acc AS (
+  SELECT DISTINCT track_id, artist_id FROM bridge_rows
+  WHERE nullif(track_id, '') IS NOT NULL AND nullif(artist_id, '') IS NOT NULL
+)"""
+
+FLATTEN_TRACK_SQL = "WITH " + CATALOGUE_ROWS_CTE + r"""
+SELECT object_key, run_date, track_id, album_id, name, duration_ms FROM track_docs"""
+
+FLATTEN_ALBUM_SQL = "WITH " + CATALOGUE_ROWS_CTE + r"""
+SELECT object_key, run_date, album_id, name, total_tracks, album_type, release_date, release_date_precision FROM album_docs"""
+
+FLATTEN_ARTIST_SQL = "WITH " + CATALOGUE_ROWS_CTE + r"""
+SELECT object_key, run_date, artist_id, name, type FROM artist_docs"""
+
+TRACK_ARTIST_BRIDGE_SQL = "WITH " + CATALOGUE_ROWS_CTE + r"""
+SELECT track_id, artist_id FROM bridge_rows"""
+
+REFERENCED_IDS_SQL = "WITH " + CATALOGUE_ROWS_CTE + r"""
+SELECT DISTINCT kind, id FROM (
+  SELECT 'album' AS kind, album_id AS id FROM track_docs
+  UNION ALL SELECT 'artist' AS kind, artist_id AS id FROM bridge_rows
+) WHERE nullif(id, '') IS NOT NULL"""
+
+CATALOGUE_VERSIONS_SQL = "WITH " + ACCEPTED_CATALOGUE_CTE + r""",
+named AS (
+  SELECT 'track' AS kind, track_id AS id, name FROM tracks_acc
+  UNION ALL SELECT 'album', album_id, name FROM albums_acc
+  UNION ALL SELECT 'artist', artist_id, name FROM artists_acc
+)
+SELECT kind, id, CAST(count(*) AS BIGINT) AS versions, list_sort(list(DISTINCT name)) AS names
+FROM named GROUP BY kind, id HAVING count(*) >= 2"""
+
+SCAN_ENTITY_JSON_SQL = r"""
+WITH cat_docs AS (SELECT DISTINCT object_key, kind, run_date, payload FROM catalogue_docs)
+SELECT object_key, kind, run_date,
+  regexp_replace(string_split(object_key, '/')[-1], '\.json$', '') AS requested_id,
+  json_extract_string(payload, '$.id') AS id,
+  json_extract_string(payload, '$.name') AS name,
+  CASE WHEN kind = 'track' AND json_type(payload, '$.duration_ms') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(payload, '$.duration_ms') AS BIGINT) END AS duration_ms,
+  CASE WHEN kind = 'track' THEN json_extract_string(payload, '$.album.id') END AS album_id,
+  CASE WHEN kind = 'track' AND json_type(payload, '$.artists') = 'ARRAY' THEN json_extract_string(payload, '$.artists[*].id') END AS artist_ids,
+  CASE WHEN kind = 'album' AND json_type(payload, '$.total_tracks') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(payload, '$.total_tracks') AS INTEGER) END AS total_tracks,
+  CASE WHEN kind = 'album' THEN json_extract_string(payload, '$.album_type') END AS album_type,
+  CASE WHEN kind = 'album' THEN json_extract_string(payload, '$.release_date') END AS release_date,
+  CASE WHEN kind = 'album' THEN json_extract_string(payload, '$.release_date_precision') END AS release_date_precision,
+  CASE WHEN kind = 'artist' THEN json_extract_string(payload, '$.type') END AS type
+FROM cat_docs"""

@@ -142,7 +142,65 @@ def run_counts_of(lines: DataFrame, new_ids: DataFrame) -> DataFrame:
     )
 
 
-def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from chartloom.operators.fetch import new_track_ids
+# Reference SQL (DuckDB, raw tables as views under their names).
+LATEST_CHART_LINES_CTE = r"""
+latest_lines AS (
+  SELECT DISTINCT l.*
+  FROM chart_lines l
+  JOIN (SELECT file_path, max(fetched_at) AS fetched_at FROM chart_lines GROUP BY file_path) m
+    USING (file_path, fetched_at)
+)"""
+
+CHART_ROWS_CTE = LATEST_CHART_LINES_CTE + r""",
+chart_rows AS (
+  SELECT file_path, line_no,
+    string_split(uri, ':')[-1] AS track_id,
+    track_name,
+    CASE WHEN regexp_full_match(rank, '-?[0-9]+') THEN TRY_CAST(rank AS INTEGER) END AS now_rank,
+    CASE WHEN regexp_full_match(peak_rank, '-?[0-9]+') THEN TRY_CAST(peak_rank AS INTEGER) END AS peak_rank,
+    CASE WHEN regexp_full_match(previous_rank, '-?[0-9]+') THEN TRY_CAST(previous_rank AS INTEGER) END AS previous_rank,
+    CASE WHEN regexp_full_match(days_on_chart, '-?[0-9]+') THEN TRY_CAST(days_on_chart AS INTEGER) END AS total_days_on_chart,
+    CASE WHEN regexp_full_match(streams, '-?[0-9]+') THEN TRY_CAST(streams AS BIGINT) END AS stream_count,
+    string_split(string_split(file_path, '/')[-1], '-')[2] AS region,
+    TRY_CAST(string_split(file_path, '/')[2] AS DATE) AS chart_date
+  FROM latest_lines
+)"""
+
+CHART_FACTS_CTE = CHART_ROWS_CTE + r""",
+facts AS (
+  SELECT DISTINCT track_id, now_rank, peak_rank, previous_rank, total_days_on_chart, stream_count, region, chart_date
+  FROM chart_rows
+  WHERE nullif(track_id, '') IS NOT NULL AND now_rank IS NOT NULL AND peak_rank IS NOT NULL
+    AND previous_rank IS NOT NULL AND total_days_on_chart IS NOT NULL AND stream_count IS NOT NULL
+    AND nullif(region, '') IS NOT NULL AND chart_date IS NOT NULL
+)"""
+
+TYPED_LOAD_FILTER_SQL = "WITH " + CHART_ROWS_CTE + r""",
+checked AS (
+  SELECT file_path, line_no, concat_ws(',',
+    CASE WHEN nullif(track_id, '') IS NULL THEN 'track_id' END,
+    CASE WHEN now_rank IS NULL THEN 'now_rank' END,
+    CASE WHEN peak_rank IS NULL THEN 'peak_rank' END,
+    CASE WHEN previous_rank IS NULL THEN 'previous_rank' END,
+    CASE WHEN total_days_on_chart IS NULL THEN 'total_days_on_chart' END,
+    CASE WHEN stream_count IS NULL THEN 'stream_count' END,
+    CASE WHEN nullif(region, '') IS NULL THEN 'region' END,
+    CASE WHEN chart_date IS NULL THEN 'chart_date' END) AS reason
+  FROM chart_rows
+)
+SELECT file_path, line_no, reason FROM checked WHERE reason <> ''"""
+
+LATE_CHART_FILES_SQL = r"""
+WITH per_line AS (
+  SELECT file_path, line_no, fetched_at, count(*) AS n FROM chart_lines GROUP BY ALL
+), per_file AS (
+  SELECT file_path, count(DISTINCT fetched_at) AS versions, max(n) AS copies,
+         min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+  FROM per_line GROUP BY file_path
+)
+SELECT file_path, TRY_CAST(string_split(file_path, '/')[2] AS DATE) AS chart_date,
+       CAST(versions AS BIGINT) AS versions, CAST(copies AS BIGINT) AS copies, first_fetched, last_fetched,
+       CAST(date_diff('day', TRY_CAST(string_split(file_path, '/')[2] AS DATE), CAST(first_fetched AS DATE)) AS INTEGER) AS lag_days,
+       date_diff('day', TRY_CAST(string_split(file_path, '/')[2] AS DATE), CAST(first_fetched AS DATE)) >= 3 AS late
+FROM per_file"""
 
-    return run_counts_of(read_table(spark, tables_dir, "chart_lines"), new_track_ids(spark, tables_dir))

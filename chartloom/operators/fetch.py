@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from chartloom.functions import id_from_uri
 from chartloom.operators.loading import number_rows
-from chartloom.sources.api import ENTITY_OF_KIND, api_responses, latest_answers, unpack_items
+from chartloom.operators.charts import LATEST_CHART_LINES_CTE
+from chartloom.sources.api import API_ITEMS_CTE, ENTITY_OF_KIND, api_responses, latest_answers, unpack_items
 from chartloom.sources.charts import latest_chart_lines, with_path_parts
-from chartloom.sources.objects import landed_keys_of, object_keys
+from chartloom.sources.objects import LANDED_KEYS_CTE, landed_keys_of, object_keys
 from chartloom.sources.tables import read_table
 
 BATCH_SIZE = 20
@@ -199,3 +200,86 @@ def merge_new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_raw_of(api_responses(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, raw tables as views under their names).
+WANTED_TRACKS_CTE = LANDED_KEYS_CTE + r""",
+wanted AS (
+  SELECT DISTINCT string_split(uri, ':')[-1] AS track_id FROM chart_lines
+  WHERE string_split(uri, ':')[-1] NOT IN (SELECT id FROM landed_k WHERE kind = 'track')
+),
+numbered AS (SELECT track_id, row_number() OVER (ORDER BY track_id) AS row_no, count(*) OVER () AS n FROM wanted),
+sharded AS (
+  SELECT track_id, row_no, CAST((row_no - 1) // greatest(1, CAST(ceil(n / 3) AS BIGINT)) AS INTEGER) AS shard,
+         greatest(1, CAST(ceil(n / 3) AS BIGINT)) AS size
+  FROM numbered
+)"""
+
+NEW_IDS_CTE = r"""
+new_ids AS (
+  SELECT DISTINCT c.chart_date, c.track_id FROM (
+    SELECT TRY_CAST(string_split(file_path, '/')[2] AS DATE) AS chart_date, string_split(uri, ':')[-1] AS track_id
+    FROM latest_lines
+  ) c
+  WHERE c.track_id <> '' AND NOT EXISTS (
+    SELECT 1 FROM landed_k k WHERE k.kind = 'track' AND k.id = c.track_id AND k.last_modified < CAST(c.chart_date AS TIMESTAMP)
+  )
+)"""
+
+NEW_TRACK_IDS_CTE = LATEST_CHART_LINES_CTE + ", " + LANDED_KEYS_CTE + ", " + NEW_IDS_CTE
+
+NEW_TRACK_IDS_SQL = "WITH " + NEW_TRACK_IDS_CTE + r"""
+SELECT chart_date, track_id FROM new_ids"""
+
+SHARD_ROWS_SQL = "WITH " + WANTED_TRACKS_CTE + r"""
+SELECT track_id, CAST(row_no AS BIGINT) AS row_no, shard FROM sharded"""
+
+BATCH_IDS_SQL = "WITH " + WANTED_TRACKS_CTE + r"""
+SELECT shard, CAST((row_no - 1 - shard * size) // 20 AS INTEGER) AS batch,
+       string_agg(track_id, ',' ORDER BY row_no) AS ids, CAST(count(*) AS INTEGER) AS n_ids
+FROM sharded GROUP BY shard, batch"""
+
+ROUTE_ERROR_ITEMS_SQL = "WITH " + API_ITEMS_CTE + r""",
+attempts AS (
+  SELECT kind, requested_id, CAST(count(*) AS BIGINT) AS attempts
+  FROM (SELECT kind, unnest(string_split(requested_ids, ',')) AS requested_id FROM api_responses) GROUP BY ALL
+)
+SELECT l.kind, l.requested_id, l.status AS reason,
+       CASE WHEN l.status = 'error' THEN TRY_CAST(json_extract_string(l.item, '$.error.status') AS INTEGER) END AS error_status,
+       a.attempts
+FROM api_latest l LEFT JOIN attempts a USING (kind, requested_id)
+WHERE l.status IN ('null', 'error')"""
+
+MERGE_NEW_IDS_SQL = "WITH " + API_ITEMS_CTE + ", " + LANDED_KEYS_CTE + r""",
+refs AS (
+  SELECT 'album' AS kind, json_extract_string(item, '$.album.id') AS id FROM api_items WHERE kind = 'tracks' AND status = 'ok'
+  UNION ALL
+  SELECT 'artist', unnest(json_extract_string(item, '$.artists[*].id')) FROM api_items WHERE kind = 'tracks' AND status = 'ok'
+)
+SELECT DISTINCT kind, id FROM refs
+WHERE nullif(id, '') IS NOT NULL AND (kind, id) NOT IN (SELECT (kind, id) FROM landed_k)"""
+
+LAND_RAW_SQL = "WITH " + API_ITEMS_CTE + r"""
+SELECT 'raw/catalogue/' || kind || '/' || requested_id || '.json' AS object_key, CAST(requested_at AS DATE) AS run_date,
+       CAST(item AS VARCHAR) AS payload
+FROM api_latest WHERE status = 'ok'"""
+
+CATALOGUE_FETCH_SQL = "WITH " + API_ITEMS_CTE + ", " + WANTED_TRACKS_CTE + r""",
+track_res AS (
+  SELECT 'track' AS kind, w.track_id AS requested_id, coalesce(l.status, 'missing') AS status, l.item
+  FROM wanted w LEFT JOIN (SELECT * FROM api_latest WHERE kind = 'tracks') l ON l.requested_id = w.track_id
+),
+refs AS (
+  SELECT DISTINCT kind, id FROM (
+    SELECT 'album' AS kind, json_extract_string(item, '$.album.id') AS id FROM track_res WHERE status = 'ok'
+    UNION ALL SELECT 'artist', unnest(json_extract_string(item, '$.artists[*].id')) FROM track_res WHERE status = 'ok'
+  ) WHERE id IS NOT NULL AND (kind, id) NOT IN (SELECT (kind, id) FROM landed_k)
+),
+ref_res AS (
+  SELECT r.kind, r.id AS requested_id, coalesce(l.status, 'missing') AS status, l.item
+  FROM refs r LEFT JOIN api_latest l ON l.requested_id = r.id AND l.kind = r.kind || 's'
+)
+SELECT kind, requested_id, status,
+  CASE WHEN status = 'ok' THEN json_extract_string(item, '$.id') END AS returned_id,
+  CASE WHEN status = 'ok' THEN json_extract_string(item, '$.name') END AS name
+FROM (SELECT * FROM track_res UNION ALL SELECT * FROM ref_res)"""

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartloom.operators import catalogue as cat_ops
+from chartloom.operators.catalogue import ACCEPTED_CATALOGUE_CTE, CATALOGUE_ROWS_CTE
+from chartloom.operators.charts import CHART_FACTS_CTE, CHART_ROWS_CTE
+from chartloom.operators.fansite import ACCEPTED_FANSITE_CTE, FANSITE_ROWS_CTE
 from chartloom.operators import charts as chart_ops
 from chartloom.operators import fansite as fan_ops
 from chartloom.operators import fetch as fetch_ops
@@ -390,3 +393,66 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFr
     for o in out[1:]:
         result = result.unionByName(o)
     return result.withColumn("run_date", F.lit(run_date).cast("date"))
+
+
+# Reference SQL (DuckDB, raw tables as views under their names).
+CHART_DAILY_INGEST_SQL = "WITH " + CHART_ROWS_CTE + r"""
+SELECT file_path, line_no, track_id, track_name, now_rank, peak_rank, previous_rank, total_days_on_chart,
+       stream_count, region, chart_date
+FROM chart_rows"""
+
+LOAD_TRACK_CHART_SQL = "WITH " + CHART_FACTS_CTE + r"""
+SELECT row_number() OVER (ORDER BY track_id NULLS FIRST, now_rank NULLS FIRST, peak_rank NULLS FIRST,
+         previous_rank NULLS FIRST, total_days_on_chart NULLS FIRST, stream_count NULLS FIRST,
+         region NULLS FIRST, chart_date NULLS FIRST) AS id,
+       track_id, now_rank, peak_rank, previous_rank, total_days_on_chart, stream_count, region, chart_date
+FROM facts"""
+
+ADVANCE_RUN_DATE_SQL = r"""
+SELECT max(TRY_CAST(string_split(file_path, '/')[2] AS DATE)) AS last_date,
+       CAST(max(TRY_CAST(string_split(file_path, '/')[2] AS DATE)) + INTERVAL 1 DAY AS DATE) AS next_date
+FROM chart_lines"""
+
+LOAD_TRACK_SQL = "WITH " + ACCEPTED_CATALOGUE_CTE + r"""
+SELECT row_number() OVER (ORDER BY track_id NULLS FIRST, album_id NULLS FIRST, name NULLS FIRST, duration_ms NULLS FIRST) AS id,
+       track_id, album_id, name, duration_ms
+FROM tracks_acc"""
+
+LOAD_ALBUM_SQL = "WITH " + ACCEPTED_CATALOGUE_CTE + r"""
+SELECT row_number() OVER (ORDER BY album_id NULLS FIRST, name NULLS FIRST, total_tracks NULLS FIRST, album_type NULLS FIRST,
+         release_date NULLS FIRST, release_date_precision NULLS FIRST) AS id,
+       album_id, name, total_tracks, album_type, release_date, release_date_precision
+FROM albums_acc"""
+
+LOAD_ARTIST_SQL = "WITH " + ACCEPTED_CATALOGUE_CTE + r"""
+SELECT row_number() OVER (ORDER BY artist_id NULLS FIRST, name NULLS FIRST, type NULLS FIRST) AS id, artist_id, name, type
+FROM artists_acc"""
+
+LOAD_TRACK_ARTIST_SQL = "WITH " + ACCEPTED_CATALOGUE_CTE + r"""
+SELECT track_id, artist_id FROM bridge_acc"""
+
+LOAD_INFORMATION_SQL = "WITH " + ACCEPTED_FANSITE_CTE + r"""
+SELECT row_number() OVER (ORDER BY track_id NULLS FIRST, listeners NULLS FIRST, length NULLS FIRST, page_url NULLS FIRST,
+         introduction NULLS FIRST) AS id,
+       track_id, listeners, length, page_url, introduction
+FROM information_acc"""
+
+LOAD_TAGS_SQL = "WITH " + ACCEPTED_FANSITE_CTE + r"""
+SELECT row_number() OVER (ORDER BY track_id NULLS FIRST, tags NULLS FIRST) AS id, track_id, tags FROM tags_acc"""
+
+LOAD_REVIEWS_SQL = "WITH " + ACCEPTED_FANSITE_CTE + r"""
+SELECT row_number() OVER (ORDER BY track_id NULLS FIRST, review NULLS FIRST, date NULLS FIRST, likes NULLS FIRST) AS id,
+       track_id, review, date, likes
+FROM reviews_acc"""
+
+FANSITE_TRANSFORM_SQL = "WITH " + FANSITE_ROWS_CTE + r"""
+SELECT 'information' AS entity, run_date, CAST(count(*) AS BIGINT) AS rows FROM info_typed GROUP BY run_date
+UNION ALL SELECT 'tags', run_date, CAST(count(*) AS BIGINT) FROM tag_rows GROUP BY run_date
+UNION ALL SELECT 'reviews', run_date, CAST(count(*) AS BIGINT) FROM rev_rows GROUP BY run_date"""
+
+CATALOGUE_TRANSFORM_SQL = "WITH " + CATALOGUE_ROWS_CTE + ", " + CHART_ROWS_CTE + r"""
+SELECT 'track' AS entity, run_date, CAST(count(*) AS BIGINT) AS rows FROM track_docs GROUP BY run_date
+UNION ALL SELECT 'album', run_date, CAST(count(*) AS BIGINT) FROM album_docs GROUP BY run_date
+UNION ALL SELECT 'artist', run_date, CAST(count(*) AS BIGINT) FROM artist_docs GROUP BY run_date
+UNION ALL SELECT 'track_artist', run_date, CAST(count(*) AS BIGINT) FROM bridge_rows GROUP BY run_date
+UNION ALL SELECT 'track_chart', chart_date, CAST(count(*) AS BIGINT) FROM chart_rows GROUP BY chart_date"""

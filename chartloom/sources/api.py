@@ -78,3 +78,34 @@ def latest_answers(items: DataFrame) -> DataFrame:
     return items.groupBy("kind", "requested_id").agg(F.max_by(payload, order).alias("a")).select(
         "kind", "requested_id", "a.*"
     )
+
+
+# Reference SQL (DuckDB, raw tables as views under their names).
+API_ITEMS_CTE = r"""
+api_items AS (
+  SELECT response_id, kind, requested_at, pos, item,
+    string_split(requested_ids, ',')[pos] AS requested_id,
+    CASE WHEN json_type(item) = 'NULL' THEN 'null'
+         WHEN json_type(item) = 'OBJECT' AND json_type(item, '$.error') = 'OBJECT' THEN 'error'
+         WHEN json_type(item) = 'OBJECT' AND json_extract_string(item, '$.id') IS NOT NULL THEN 'ok' END AS status
+  FROM (
+    SELECT response_id, kind, requested_at, requested_ids, unnest(lst) AS item, generate_subscripts(lst, 1) AS pos
+    FROM (
+      SELECT *, CASE kind WHEN 'tracks' THEN json_extract(body, '$.tracks[*]')
+                          WHEN 'albums' THEN json_extract(body, '$.albums[*]')
+                          WHEN 'artists' THEN json_extract(body, '$.artists[*]') END AS lst
+      FROM api_responses WHERE body IS NOT NULL
+    )
+  )
+),
+api_latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY kind, requested_id ORDER BY requested_at DESC, response_id DESC) AS rn FROM api_items
+  ) WHERE rn = 1
+)"""
+
+UNPACK_BATCH_RESPONSE_SQL = "WITH " + API_ITEMS_CTE + r"""
+SELECT CAST(response_id AS BIGINT) AS response_id, kind, CAST(pos AS INTEGER) AS pos, requested_id, status,
+  CASE WHEN status = 'ok' THEN json_extract_string(item, '$.id') END AS returned_id,
+  CASE WHEN status = 'error' THEN TRY_CAST(json_extract_string(item, '$.error.status') AS INTEGER) END AS error_status
+FROM api_items"""

@@ -86,3 +86,18 @@ def read_chart_csv_files(spark: SparkSession, paths, fetched_at=None) -> DataFra
     out = out.withColumn("line_no", F.row_number().over(w)).drop("_order")
     ts = F.lit(fetched_at).cast("timestamp_ntz") if fetched_at is not None else F.lit(None).cast("timestamp_ntz")
     return out.withColumn("fetched_at", ts).select("file_path", "line_no", *CHART_FIELDS, "fetched_at")
+
+
+# Reference SQL (DuckDB, raw tables as views under their names).
+SCAN_CHART_CSV_SQL = r"""
+WITH latest_lines AS (
+  SELECT DISTINCT l.*
+  FROM chart_lines l
+  JOIN (SELECT file_path, max(fetched_at) AS fetched_at FROM chart_lines GROUP BY file_path) m
+    USING (file_path, fetched_at)
+)
+SELECT file_path, line_no, rank, uri, artist_names, track_name, source, peak_rank, previous_rank, days_on_chart,
+       streams, fetched_at,
+       string_split(string_split(file_path, '/')[-1], '-')[2] AS region,
+       TRY_CAST(string_split(file_path, '/')[2] AS DATE) AS chart_date
+FROM latest_lines"""

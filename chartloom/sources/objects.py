@@ -45,3 +45,22 @@ def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_keys_of(object_keys(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, raw tables as views under their names).
+LANDED_KEYS_CTE = r"""
+landed_k AS (
+  SELECT CASE regexp_extract(object_key, '^raw/catalogue/(tracks|albums|artists)/', 1)
+           WHEN 'tracks' THEN 'track' WHEN 'albums' THEN 'album' ELSE 'artist' END AS kind,
+         regexp_extract(object_key, '^raw/catalogue/(tracks|albums|artists)/([^/]+)\.json$', 2) AS id,
+         last_modified
+  FROM object_keys WHERE regexp_full_match(object_key, 'raw/catalogue/(tracks|albums|artists)/[^/]+\.json')
+)"""
+
+LANDED_KEYS_SQL = "WITH " + LANDED_KEYS_CTE + r"""
+SELECT kind, id, last_modified FROM landed_k"""
+
+FILE_MANIFEST_SQL = r"""
+SELECT regexp_extract(object_key, '^(.*/)', 1) AS prefix, string_split(object_key, '/')[-1] AS name,
+       CAST(size AS BIGINT) AS size, last_modified
+FROM object_keys WHERE NOT suffix(object_key, '/')"""
