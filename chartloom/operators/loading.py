@@ -60,27 +60,33 @@ def _as_text(df: DataFrame, name: str) -> Column:
 
 
 def validate(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
-    """Typed columns of `spec` plus `reason`: the failing fields joined by
-    ',' in declared order, '' when the row is accepted.  `keep` columns pass
-    through unchanged (e.g. file path and line number for reporting)."""
-    typed, fails = [], []
+    """Typed columns of `spec`, the same fields as landed text (prefixed
+    `raw_`), and `reason`: the failing fields joined by ',' in declared
+    order, '' when the row is accepted.  `keep` columns pass through (e.g.
+    file path and line number for reporting)."""
+    typed, raw, fails = [], [], []
     for f in spec.fields:
-        text = empty_to_null(_as_text(df, f.name))
+        landed = _as_text(df, f.name)
+        text = empty_to_null(landed)
         value = _convert(text, f.kind)
         failed = text.isNotNull() & value.isNull()
         if f.required:
             failed = failed | text.isNull()
         typed.append(value.alias(f.name))
+        raw.append(landed.alias("raw_" + f.name))
         fails.append(F.when(failed, F.lit(f.name)))
-    return df.select(*keep, *typed, F.concat_ws(",", *fails).alias("reason"))
+    return df.select(*keep, *typed, *raw, F.concat_ws(",", *fails).alias("reason"))
 
 
 def split_rows(df: DataFrame, spec: TableSpec, keep=()) -> tuple[DataFrame, DataFrame]:
-    """(accepted typed rows, rejected rows with reason).  Both come from one
-    validated plan, so accepted plus rejected equals the input."""
+    """(accepted typed rows, rejected rows as landed text with the reason).
+    Both come from one validated plan, so accepted plus rejected equals the
+    input."""
     checked = validate(df, spec, keep)
-    accepted = checked.where(F.col("reason") == "").drop("reason")
-    rejected = checked.where(F.col("reason") != "")
+    accepted = checked.where(F.col("reason") == "").select(*keep, *spec.columns)
+    rejected = checked.where(F.col("reason") != "").select(
+        *keep, *[F.col("raw_" + c).alias(c) for c in spec.columns], "reason"
+    )
     return accepted, rejected
 
 
