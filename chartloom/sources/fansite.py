@@ -6,7 +6,7 @@ track id to its review list.  Pages are saved HTML, one row per fetch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import key_from_object_key, strict_int
@@ -84,14 +84,14 @@ def scan_reviews_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Per (track_id, kind, page), the fetch with the latest `fetched_at`
-    among fetches that returned HTML, once.  The aggregate is one row per
-    page, and the semi join and de-duplication hash on the full page key, so
-    a track with thousands of review pages spreads over many tasks."""
+    among fetches that returned HTML, once.  One shuffle on the full page
+    key: the first row per key survives, and Spark applies that limit inside
+    each map task before the exchange, so repeated fetches of a page cost
+    little.  A track with thousands of review pages still spreads over
+    many tasks."""
     fetched = pages.where(F.col("html").isNotNull())
-    keys = ["track_id", "kind", "page"]
-    latest = fetched.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
-    kept = fetched.join(latest, [*keys, "fetched_at"], "left_semi")
-    return kept.dropDuplicates([*keys, "fetched_at"])
+    w = Window.partitionBy("track_id", "kind", "page").orderBy(F.col("fetched_at").desc())
+    return fetched.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
 def fan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
