@@ -33,7 +33,9 @@ def filter_facts(facts: DataFrame, exclude_regions=DEFAULT_EXCLUDED, date_from=N
 
 
 def facts_for(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return filter_facts(chart_facts(chart_rows(spark, tables_dir)), **filters)
+    """Accepted facts; landed copies of a line are identical facts, so only
+    the fact de-duplication runs."""
+    return filter_facts(chart_facts(chart_rows(spark, tables_dir, drop_copies=False)), **filters)
 
 
 def streams_by_region_of(facts: DataFrame) -> DataFrame:

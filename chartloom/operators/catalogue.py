@@ -64,53 +64,57 @@ def referenced_ids_of(parsed: DataFrame) -> DataFrame:
     return refs.where(F.col("id").isNotNull() & (F.col("id") != "")).distinct()
 
 
-def parsed_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_documents(catalogue_docs(spark, tables_dir))
+def parsed_docs(spark: SparkSession, tables_dir: str, kinds=None) -> DataFrame:
+    return parse_documents(catalogue_docs(spark, tables_dir, kinds))
 
 
 def flatten_track(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten_track_of(parsed_docs(spark, tables_dir))
+    return flatten_track_of(parsed_docs(spark, tables_dir, ("track",)))
 
 
 def flatten_album(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten_album_of(parsed_docs(spark, tables_dir))
+    return flatten_album_of(parsed_docs(spark, tables_dir, ("album",)))
 
 
 def flatten_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten_artist_of(parsed_docs(spark, tables_dir))
+    return flatten_artist_of(parsed_docs(spark, tables_dir, ("artist",)))
 
 
 def track_artist_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bridge_of(parsed_docs(spark, tables_dir)).select("track_id", "artist_id")
+    return bridge_of(parsed_docs(spark, tables_dir, ("track",))).select("track_id", "artist_id")
 
 
 def referenced_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return referenced_ids_of(parsed_docs(spark, tables_dir))
+    return referenced_ids_of(parsed_docs(spark, tables_dir, ("track",)))
 
 
 class Catalogue:
     """Accepted rows of the track, album, artist and bridge tables as the
-    typed load would hold them (without the id column), from one parse of the
-    landed documents."""
+    typed load would hold them (without the id column).  Each reads only the
+    documents of its kind."""
 
-    def __init__(self, parsed: DataFrame):
-        self.parsed = parsed
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.tables_dir = tables_dir
 
     @classmethod
     def of(cls, spark: SparkSession, tables_dir: str) -> "Catalogue":
-        return cls(parsed_docs(spark, tables_dir))
+        return cls(spark, tables_dir)
+
+    def parsed(self, kind: str) -> DataFrame:
+        return parse_documents(catalogue_docs(self.spark, self.tables_dir, (kind,)))
 
     def tracks(self) -> DataFrame:
-        return accepted_rows(flatten_track_of(self.parsed).select(*TRACK.columns), TRACK)
+        return accepted_rows(flatten_track_of(self.parsed("track")).select(*TRACK.columns), TRACK)
 
     def albums(self) -> DataFrame:
-        return accepted_rows(flatten_album_of(self.parsed).select(*ALBUM.columns), ALBUM)
+        return accepted_rows(flatten_album_of(self.parsed("album")).select(*ALBUM.columns), ALBUM)
 
     def artists(self) -> DataFrame:
-        return accepted_rows(flatten_artist_of(self.parsed).select(*ARTIST.columns), ARTIST)
+        return accepted_rows(flatten_artist_of(self.parsed("artist")).select(*ARTIST.columns), ARTIST)
 
     def bridge(self) -> DataFrame:
-        return accepted_rows(bridge_of(self.parsed).select(*TRACK_ARTIST.columns), TRACK_ARTIST)
+        return accepted_rows(bridge_of(self.parsed("track")).select(*TRACK_ARTIST.columns), TRACK_ARTIST)
 
 
 def catalogue_versions_of(cat: Catalogue) -> DataFrame:

@@ -26,11 +26,13 @@ NORMALIZED_COLUMNS = (
 FACT_COLUMNS = TRACK_CHART.columns
 
 
-def normalize_chart(lines: DataFrame) -> DataFrame:
+def normalize_chart(lines: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Chart lines (latest download per path) to normalised chart rows:
     track id from the URI, ranks and streams as strict integers (null when
-    not an optional '-' and ASCII digits), region and date from the path."""
-    return normalize_lines(latest_chart_lines(lines)).drop("fetched_at")
+    not an optional '-' and ASCII digits), region and date from the path.
+    `drop_copies=False` keeps landed copies of a line, for callers that
+    de-duplicate whole facts anyway (saving a shuffle of every line)."""
+    return normalize_lines(latest_chart_lines(lines, drop_copies)).drop("fetched_at")
 
 
 def normalize_lines(lines: DataFrame) -> DataFrame:
@@ -58,9 +60,9 @@ def latest_normalized(rows: DataFrame) -> DataFrame:
     return latest_chart_lines(rows).select(*NORMALIZED_COLUMNS)
 
 
-def chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chart_rows(spark: SparkSession, tables_dir: str, drop_copies: bool = True) -> DataFrame:
     """Normalised rows of every chart date."""
-    return normalize_chart(read_table(spark, tables_dir, "chart_lines"))
+    return normalize_chart(read_table(spark, tables_dir, "chart_lines"), drop_copies)
 
 
 def rejected_chart_rows(rows: DataFrame) -> DataFrame:

@@ -135,16 +135,19 @@ def stage_catalogue(spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENT
     """Flatten landed documents and chart lines into staged entity CSVs, one
     set per run date, replacing only the run dates present."""
     layout = Layout.of(spark, tables_dir)
-    parsed = parse_documents(catalogue_docs(spark, tables_dir))
+
+    def parsed(kind):
+        return parse_documents(catalogue_docs(spark, tables_dir, (kind,)))
+
     parts = {}
     if "track" in entities:
-        parts["track"] = cat_ops.flatten_track_of(parsed).select("run_date", *TABLES["track"].columns)
+        parts["track"] = cat_ops.flatten_track_of(parsed("track")).select("run_date", *TABLES["track"].columns)
     if "album" in entities:
-        parts["album"] = cat_ops.flatten_album_of(parsed).select("run_date", *TABLES["album"].columns)
+        parts["album"] = cat_ops.flatten_album_of(parsed("album")).select("run_date", *TABLES["album"].columns)
     if "artist" in entities:
-        parts["artist"] = cat_ops.flatten_artist_of(parsed).select("run_date", *TABLES["artist"].columns)
+        parts["artist"] = cat_ops.flatten_artist_of(parsed("artist")).select("run_date", *TABLES["artist"].columns)
     if "track_artist" in entities:
-        parts["track_artist"] = cat_ops.bridge_of(parsed).select("run_date", *TABLES["track_artist"].columns)
+        parts["track_artist"] = cat_ops.bridge_of(parsed("track")).select("run_date", *TABLES["track_artist"].columns)
     if "track_chart" in entities:
         rows = chart_ops.chart_rows(spark, tables_dir)
         parts["track_chart"] = rows.select(*TABLES["track_chart"].columns).withColumn("run_date", F.col("chart_date"))

@@ -55,8 +55,13 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_docs(read_table(spark, tables_dir, "catalogue_docs"))
+def catalogue_docs(spark: SparkSession, tables_dir: str, kinds=None) -> DataFrame:
+    """Distinct landed documents, optionally of some kinds only.  Copies
+    share their kind, so the kind filter runs first and reaches the scan."""
+    docs = read_table(spark, tables_dir, "catalogue_docs")
+    if kinds is not None:
+        docs = docs.where(F.col("kind").isin(list(kinds)))
+    return distinct_docs(docs)
 
 
 def scan_entity_json(spark: SparkSession, tables_dir: str) -> DataFrame:

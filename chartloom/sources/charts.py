@@ -28,7 +28,7 @@ CHART_FIELDS = (
 REQUIRED_CHART_FIELDS = ("rank", "uri", "track_name", "peak_rank", "previous_rank", "days_on_chart", "streams")
 
 
-def latest_chart_lines(lines: DataFrame) -> DataFrame:
+def latest_chart_lines(lines: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Keep the rows of each path's latest download, each row once.
 
     The latest `fetched_at` per path is a small aggregate (one row per file)
@@ -36,7 +36,7 @@ def latest_chart_lines(lines: DataFrame) -> DataFrame:
     (file_path, line_no, fetched_at), which spreads a large file over tasks."""
     latest = lines.groupBy("file_path").agg(F.max("fetched_at").alias("fetched_at"))
     kept = lines.join(latest, ["file_path", "fetched_at"], "left_semi")
-    return kept.dropDuplicates(["file_path", "line_no", "fetched_at"])
+    return kept.dropDuplicates(["file_path", "line_no", "fetched_at"]) if drop_copies else kept
 
 
 def with_path_parts(lines: DataFrame) -> DataFrame:
