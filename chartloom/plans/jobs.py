@@ -61,8 +61,11 @@ def chart_daily_ingest(spark: SparkSession, tables_dir: str, dates=None) -> Data
     layout = Layout.of(spark, tables_dir)
     lines = read_table(spark, tables_dir, "chart_lines")
     if dates is not None:
-        wanted = [str(d) for d in dates]
-        lines = lines.where(F.split("file_path", "/").getItem(1).isin(wanted))
+        # A prefix test per date reaches the Parquet scan as a pushed filter.
+        in_dates = F.lit(False)
+        for d in dates:
+            in_dates = in_dates | F.col("file_path").startswith(f"charts/{d}/")
+        lines = lines.where(in_dates)
     rows = chart_ops.normalize_chart(lines)
     per_file = rows.groupBy("chart_date", "file_path").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     VersionedTable(spark, layout.state("chart_file_counts")).write(per_file)
