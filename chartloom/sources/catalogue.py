@@ -72,7 +72,7 @@ def scan_entity_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_document_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read a folder of indented JSON documents, one per file, into the same
     shape as the catalogue_docs table (the payload keeps its text)."""
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return files.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"(raw/catalogue/.*)\z", 1).alias("object_key"),
         F.lit(kind).alias("kind"),
