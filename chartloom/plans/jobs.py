@@ -359,18 +359,16 @@ def model_schemas() -> dict[str, T.StructType]:
 
 def create_tables(spark: SparkSession, warehouse_dir: str, replace: bool = False) -> DataFrame:
     """Create the model's empty tables under `warehouse_dir`, keeping existing
-    ones (or replacing them), including the unused genre tables.  Returns one
-    row per table with its action."""
-    from chartloom.plans.sinks import exists
-
+    ones or replacing them with a new empty version, including the unused
+    genre tables.  Returns one row per table with its action."""
     rows = []
     for name, schema in model_schemas().items():
-        path = f"{warehouse_dir.rstrip('/')}/{name}"
-        present = exists(spark, path)
+        table = VersionedTable(spark, f"{warehouse_dir.rstrip('/')}/{name}")
+        present = table.current() is not None
         if present and not replace:
             rows.append((name, len(schema.fields), "kept"))
             continue
-        spark.createDataFrame([], schema).write.mode("overwrite" if replace else "errorifexists").parquet(path)
+        table.write(spark.createDataFrame([], schema))
         rows.append((name, len(schema.fields), "replaced" if present else "created"))
     return spark.createDataFrame(rows, "table string, columns int, action string")
 

@@ -35,27 +35,61 @@ def write_counted(df: DataFrame, name: str, write) -> int:
     return rows
 
 
+class PartitionVersions:
+    """A partitioned dataset whose partitions are replaced by writing newer
+    versions.  Each write goes to its own version folder
+    (`root/v=<n>/<column>=<value>/`); readers see, for every partition
+    value, the files of the newest committed version holding that value.  A
+    rerun of a date therefore replaces exactly that date, and nothing is
+    deleted; old versions are left for retention jobs."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, partition_col: str, fmt: str = "parquet", options: dict | None = None) -> int:
+        path = f"{self.root}/v={time.time_ns():020d}"
+
+        def write(d):
+            d.write.mode("errorifexists").partitionBy(partition_col).options(**(options or {})).format(fmt).save(path)
+
+        return write_counted(df, path, write)
+
+    def current_paths(self) -> list[str]:
+        fs, p = _fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        newest = {}
+        for version in sorted(
+            (st.getPath() for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith("v=")),
+            key=lambda x: x.getName(),
+        ):
+            if not fs.exists(version.suffix("/_SUCCESS")):
+                continue
+            for part in fs.listStatus(version):
+                name = part.getPath().getName()
+                if part.isDirectory() and "=" in name:
+                    newest[name] = part.getPath().toString()
+        return [newest[k] for k in sorted(newest)]
+
+    def read(self, fmt: str = "parquet", schema: str | None = None, options: dict | None = None) -> DataFrame | None:
+        paths = self.current_paths()
+        if not paths:
+            return None
+        reader = self.spark.read.format(fmt).options(**(options or {})).option("basePath", self.root)
+        if schema:
+            reader = reader.schema(schema)
+        return reader.load(paths).drop("v")
+
+
 def write_dated_csv(df: DataFrame, path: str, partition_col: str = "run_date") -> int:
     """Staged CSV with a header per partition value; a rerun replaces only
     the partitions present in `df`."""
-
-    def write(d):
-        (
-            d.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .options(**CSV_WRITE_OPTIONS)
-            .csv(path)
-        )
-
-    return write_counted(df, path, write)
+    return PartitionVersions(df.sparkSession, path).write(df, partition_col, "csv", CSV_WRITE_OPTIONS)
 
 
 def write_dated_parquet(df: DataFrame, path: str, partition_col: str = "run_date") -> int:
-    def write(d):
-        d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-
-    return write_counted(df, path, write)
+    return PartitionVersions(df.sparkSession, path).write(df, partition_col, "parquet")
 
 
 class VersionedTable:

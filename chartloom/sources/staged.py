@@ -27,7 +27,11 @@ CSV_READ_OPTIONS = dict(
 
 def scan_staged_csv(spark: SparkSession, prefix: str, columns) -> DataFrame:
     """All staged files under `prefix` as text columns named `columns` by
-    position.  Partition folders such as `run_date=...` become columns too;
-    empty fields read as null, as the warehouse load treats them."""
+    position, newest version of each partition (e.g. each run date) only.
+    Partition folders such as `run_date=...` become columns too; empty
+    fields read as null, as the warehouse load treats them."""
+    from chartloom.plans.sinks import PartitionVersions
+
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(prefix)
+    df = PartitionVersions(spark, prefix).read("csv", schema, CSV_READ_OPTIONS)
+    return df if df is not None else spark.createDataFrame([], schema)

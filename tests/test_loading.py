@@ -119,4 +119,4 @@ def test_create_tables_keeps_or_replaces(spark, scratch):
     assert set(first.values()) == {"created"}
     assert set(r["action"] for r in jobs.create_tables(spark, scratch).collect()) == {"kept"}
     assert set(r["action"] for r in jobs.create_tables(spark, scratch, replace=True).collect()) == {"replaced"}
-    assert spark.read.parquet(scratch + "/album").columns[0] == "id"
+    assert VersionedTable(spark, scratch + "/album").read().columns[0] == "id"
