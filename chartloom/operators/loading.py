@@ -170,9 +170,13 @@ REVIEWS = TableSpec(
 TABLES = {s.name: s for s in (ALBUM, ARTIST, TRACK, TRACK_ARTIST, TRACK_CHART, INFORMATION, TAGS, REVIEWS)}
 
 
-def build_table(staged: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Rebuilt table rows (numbered when the table has an id) and rejects."""
+def build_table(staged: DataFrame, spec: TableSpec, before_dedup=None) -> tuple[DataFrame, DataFrame]:
+    """Rebuilt table rows (numbered when the table has an id) and rejects.
+    `before_dedup`, an Observation, receives the accepted row count ahead of
+    de-duplication when the rows are computed."""
     accepted, rejected = split_rows(staged, spec)
+    if before_dedup is not None:
+        accepted = accepted.observe(before_dedup, F.count(F.lit(1)).alias("rows"))
     rows = accepted.distinct() if spec.distinct else accepted
     if spec.numbered:
         rows = number_rows(rows, spec.columns)

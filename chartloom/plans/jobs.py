@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -286,10 +286,12 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, stage: bool = Tr
         group, entity = STAGING[name]
         (stage_catalogue if group == "catalogue" else stage_fansite)(spark, tables_dir, (entity,))
     staged = scan_staged_csv(spark, layout.staged(name), spec.columns).select(*spec.columns)
-    rows, rejected = build_table(staged, spec)
+    before = Observation(f"{name}_accepted")
+    rows, rejected = build_table(staged, spec, before)
     table = VersionedTable(spark, layout.table(name))
-    table.write(rows, spec.partition_by)
-    VersionedTable(spark, layout.rejects(name)).write(rejected)
+    written = table.write(rows, spec.partition_by)
+    n_rejected = VersionedTable(spark, layout.rejects(name)).write(rejected)
+    log.info("%s: %s accepted before de-duplication, %d rows loaded, %d rejected", name, before.get.get("rows"), written, n_rejected)
     out = table.read()
     cols = (["id"] if spec.numbered else []) + spec.columns
     return out.select(*cols)
