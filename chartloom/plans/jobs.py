@@ -25,7 +25,7 @@ from chartloom.operators import fetch as fetch_ops
 from chartloom.operators import pages as page_ops
 from chartloom.operators.loading import TABLES, build_table
 from chartloom.plans.layout import Layout
-from chartloom.plans.sinks import VersionedTable, write_counted, write_dated_csv, write_dated_parquet
+from chartloom.plans.sinks import VersionedTable, observed_rows, write_counted, write_dated_csv, write_dated_parquet
 from chartloom.sources.api import api_responses
 from chartloom.sources.catalogue import catalogue_docs, parse_documents
 from chartloom.sources.fansite import fan_pages, info_docs, parse_info, review_docs, review_lists
@@ -53,24 +53,30 @@ def _entity_counts(parts: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- charts
 
 
+def chart_lines_for(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
+    """Chart lines, optionally of some chart dates only; a path-prefix test
+    per date reaches the Parquet scan as a pushed filter."""
+    lines = read_table(spark, tables_dir, "chart_lines")
+    if dates is None:
+        return lines
+    in_dates = F.lit(False)
+    for d in dates:
+        in_dates = in_dates | F.col("file_path").startswith(f"charts/{d}/")
+    return lines.where(in_dates)
+
+
 def chart_daily_ingest(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
     """Normalise each chart date's files into one chart table, stage it as
     CSV per chart date (replacing only those dates), archive the raw lines of
     those dates unchanged, and log line counts per file and in total.  A
     date without files yields no rows and no error."""
     layout = Layout.of(spark, tables_dir)
-    lines = read_table(spark, tables_dir, "chart_lines")
-    if dates is not None:
-        # A prefix test per date reaches the Parquet scan as a pushed filter.
-        in_dates = F.lit(False)
-        for d in dates:
-            in_dates = in_dates | F.col("file_path").startswith(f"charts/{d}/")
-        lines = lines.where(in_dates)
+    lines = chart_lines_for(spark, tables_dir, dates)
     rows = chart_ops.normalize_chart(lines)
     per_file = rows.groupBy("chart_date", "file_path").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     VersionedTable(spark, layout.state("chart_file_counts")).write(per_file)
     total = write_dated_csv(rows, layout.staged("charts"), "chart_date")
-    log.info("chart ingest: %d lines staged", total)
+    log.info("chart ingest: %s lines staged", total)
     archive = lines.withColumn("chart_date", F.split("file_path", "/").getItem(1))
     write_dated_parquet(archive, layout.raw("charts"), "chart_date")
     return rows
@@ -96,13 +102,13 @@ def stored_run_date(spark: SparkSession, tables_dir: str):
 # ---------------------------------------------------------------- catalogue
 
 
-def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3, dates=None) -> DataFrame:
     """Resolve never-landed ids from the recorded batch responses: plan the
     request batches (at most 20 ids), land each ok document under its
     requested id and run date, route error and null items to the retry
     table, and log counts of new ids and failures."""
     layout = Layout.of(spark, tables_dir)
-    lines = read_table(spark, tables_dir, "chart_lines")
+    lines = chart_lines_for(spark, tables_dir, dates)
     objects = object_keys(spark, tables_dir)
     responses = api_responses(spark, tables_dir)
     shards, size = fetch_ops.shard_rows_of(fetch_ops.wanted_track_ids(lines, landed_keys_of(objects)), k)
@@ -130,17 +136,21 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = fetch_ops.land_raw_rows(spark, tables_dir)
     written = write_dated_parquet(rows, layout.raw("catalogue_landed"), "run_date")
     failed = rows.where(F.col("payload").isNull()).count()
-    log.info("land_raw: %d documents landed, %d failed", written, failed)
+    log.info("land_raw: %s documents landed, %d failed", written, failed)
     return rows
 
 
-def stage_catalogue(spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENTITIES) -> dict[str, DataFrame]:
+def stage_catalogue(spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENTITIES, run_dates=None) -> dict[str, DataFrame]:
     """Flatten landed documents and chart lines into staged entity CSVs, one
-    set per run date, replacing only the run dates present."""
+    set per run date, replacing only the run dates present.  `run_dates`
+    limits the work to documents landed and charts dated on those dates."""
     layout = Layout.of(spark, tables_dir)
 
     def parsed(kind):
-        return parse_documents(catalogue_docs(spark, tables_dir, (kind,)))
+        docs = catalogue_docs(spark, tables_dir, (kind,))
+        if run_dates is not None:
+            docs = docs.where(F.col("run_date").isin([F.lit(d).cast("date") for d in run_dates]))
+        return parse_documents(docs)
 
     parts = {}
     if "track" in entities:
@@ -152,7 +162,7 @@ def stage_catalogue(spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENT
     if "track_artist" in entities:
         parts["track_artist"] = cat_ops.bridge_of(parsed("track")).select("run_date", *TABLES["track_artist"].columns)
     if "track_chart" in entities:
-        rows = chart_ops.chart_rows(spark, tables_dir)
+        rows = chart_ops.normalize_chart(chart_lines_for(spark, tables_dir, run_dates))
         parts["track_chart"] = rows.select(*TABLES["track_chart"].columns).withColumn("run_date", F.col("chart_date"))
     for name, df in parts.items():
         cols = [c for c in df.columns if c != "run_date"] + ["run_date"]
@@ -168,11 +178,21 @@ def catalogue_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fan site
 
 
-def scrape_info_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _pages_of(spark: SparkSession, tables_dir: str, track_ids: DataFrame | None) -> DataFrame:
+    pages = read_table(spark, tables_dir, "fan_pages")
+    if track_ids is not None:
+        pages = pages.join(track_ids.select("track_id").distinct(), "track_id", "left_semi")
+    from chartloom.sources.fansite import latest_pages
+
+    return latest_pages(pages)
+
+
+def scrape_info_documents(spark: SparkSession, tables_dir: str, track_ids: DataFrame | None = None) -> DataFrame:
     """One information document per track page, landed in the raw layer
-    under raw/fansite/information/<track id>.json and the page's fetch date."""
+    under raw/fansite/information/<track id>.json and the page's fetch date.
+    `track_ids` limits the scrape to those tracks (a day's new tracks)."""
     layout = Layout.of(spark, tables_dir)
-    info = page_ops.scrape_info(spark, tables_dir).checkpoint(eager=True)
+    info = page_ops.scrape_info_of(_pages_of(spark, tables_dir, track_ids)).checkpoint(eager=True)
     payload = F.to_json(F.struct("listeners", F.coalesce(F.col("length").cast("string"), F.lit("")).alias("length"), "genres", "page_url", "introduction"))
     docs = info.select(
         F.concat(F.lit("raw/fansite/information/"), F.col("track_id"), F.lit(".json")).alias("object_key"),
@@ -183,12 +203,12 @@ def scrape_info_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return info.drop("fetched_at")
 
 
-def scrape_review_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed reviews of every landed review page; each track's list is
-    nested into its review document and merged into the stored documents.
-    Pages without HTML or blocks are counted."""
+def scrape_review_documents(spark: SparkSession, tables_dir: str, track_ids: DataFrame | None = None) -> DataFrame:
+    """Typed reviews of every landed review page (or those of `track_ids`);
+    each track's list is nested into its review document and merged into the
+    stored documents.  Pages without HTML are counted."""
     layout = Layout.of(spark, tables_dir)
-    pages = fan_pages(spark, tables_dir)
+    pages = _pages_of(spark, tables_dir, track_ids)
     scraped = page_ops.scraped_reviews_of(pages).checkpoint(eager=True)
     all_pages = read_table(spark, tables_dir, "fan_pages").where(F.col("kind") == "reviews")
     failed = all_pages.where(F.col("html").isNull()).select("track_id", "page").distinct().count()
@@ -242,13 +262,17 @@ def upsert_review_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_reviews(spark, tables_dir, scraped)
 
 
-def stage_fansite(spark: SparkSession, tables_dir: str, entities=FANSITE_ENTITIES) -> dict[str, DataFrame]:
+def stage_fansite(spark: SparkSession, tables_dir: str, entities=FANSITE_ENTITIES, run_dates=None) -> dict[str, DataFrame]:
     """Information and tag CSVs per run date (replacing only those dates),
     and one review CSV set per track holding its latest document's rows
-    (replacing that track's earlier file)."""
+    (replacing that track's earlier file).  `run_dates` limits the work to
+    documents landed on those dates."""
     layout = Layout.of(spark, tables_dir)
-    parsed = parse_info(info_docs(spark, tables_dir))
-    docs = review_docs(spark, tables_dir)
+    infos, docs = info_docs(spark, tables_dir), review_docs(spark, tables_dir)
+    if run_dates is not None:
+        wanted = [F.lit(d).cast("date") for d in run_dates]
+        infos, docs = infos.where(F.col("run_date").isin(wanted)), docs.where(F.col("run_date").isin(wanted))
+    parsed = parse_info(infos)
     parts = {}
     if "information" in entities:
         parts["information"] = fan_ops.information_rows(parsed)
@@ -291,7 +315,7 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, stage: bool = Tr
     table = VersionedTable(spark, layout.table(name))
     written = table.write(rows, spec.partition_by)
     n_rejected = VersionedTable(spark, layout.rejects(name)).write(rejected)
-    log.info("%s: %s accepted before de-duplication, %d rows loaded, %d rejected", name, before.get.get("rows"), written, n_rejected)
+    log.info("%s: %s accepted before de-duplication, %s rows loaded, %s rejected", name, observed_rows(before), written, n_rejected)
     out = table.read()
     cols = (["id"] if spec.numbered else []) + spec.columns
     return out.select(*cols)
@@ -379,18 +403,23 @@ def create_tables(spark: SparkSession, warehouse_dir: str, replace: bool = False
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """One business date end to end: charts of the date, new ids, catalogue
-    documents, fan-site documents and the eight warehouse tables.  Staging
-    replaces only the date's partitions and tables are rebuilt from all
-    staged files, so rerunning a date changes nothing."""
+    """One business date end to end: the date's charts, the ids new that
+    date and their catalogue documents, the documents landed that date, the
+    fan-site pages of the new tracks, and the eight warehouse tables.  Each
+    step touches only that date's data; staging replaces only the date's
+    partitions and tables are rebuilt from every staged date, so rerunning a
+    date changes nothing."""
     if run_date is None:
         run_date = chart_ops.run_date_cursor(read_table(spark, tables_dir, "chart_lines")).first()["last_date"]
-    chart_daily_ingest(spark, tables_dir, [run_date])
-    catalogue_fetch(spark, tables_dir)
-    stage_catalogue(spark, tables_dir)
-    scrape_info_documents(spark, tables_dir)
-    scrape_review_documents(spark, tables_dir)
-    stage_fansite(spark, tables_dir)
+    day = str(run_date)
+    chart_daily_ingest(spark, tables_dir, [day])
+    catalogue_fetch(spark, tables_dir, dates=[day])
+    stage_catalogue(spark, tables_dir, run_dates=[day])
+    new_ids = fetch_ops.new_track_ids(spark, tables_dir).where(F.col("chart_date") == F.lit(day).cast("date"))
+    new_ids = new_ids.checkpoint(eager=True)
+    scrape_info_documents(spark, tables_dir, new_ids)
+    scrape_review_documents(spark, tables_dir, new_ids)
+    stage_fansite(spark, tables_dir, run_dates=[day])
     out = []
     for name in TABLES:
         table = load_table(spark, tables_dir, name, stage=False)

@@ -25,13 +25,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_counted(df: DataFrame, name: str, write) -> int:
+def observed_rows(obs: Observation):
+    """Row count an Observation collected, or None when the plan produced
+    no metrics (Spark folds an empty input away before it is observed)."""
+    try:
+        return obs.get.get("rows")
+    except Exception:
+        return None
+
+
+def write_counted(df: DataFrame, name: str, write) -> int | None:
     """Run `write(observed_df)` and return (and log) the rows written."""
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     write(observed)
-    rows = obs.get.get("rows", 0)
-    log.info("%s: %d rows written", name, rows)
+    rows = observed_rows(obs)
+    log.info("%s: %s rows written", name, rows)
     return rows
 
 
