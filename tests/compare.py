@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-import os
 from collections import Counter
 
 import duckdb
@@ -13,10 +12,6 @@ import duckdb
 RAW_TABLES = ("chart_lines", "catalogue_docs", "api_responses", "info_docs", "review_docs", "fan_pages", "object_keys")
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def duckdb_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
     for t in RAW_TABLES:
