@@ -6,6 +6,8 @@ the same path; only the latest download of a path counts."""
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,32 +60,45 @@ def scan_chart_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chart_lines_scan(read_table(spark, tables_dir, "chart_lines"))
 
 
+def _header_layouts(spark: SparkSession, paths) -> dict[tuple, list[str]]:
+    """Files grouped by their header line.  Chart files are small (a day's
+    chart of one region), so reading each file's first line is cheap; only
+    the distinct layouts and their file names reach the driver."""
+    files = spark.read.format("binaryFile").load(paths).select(
+        "path", F.substring_index(F.decode("content", "UTF-8"), "\n", 1).alias("header")
+    )
+    header = F.regexp_replace(F.regexp_replace("header", "^\ufeff", ""), "\r$", "")
+    grouped = files.select("path", header.alias("header")).groupBy("header").agg(F.collect_list("path").alias("paths"))
+    return {tuple(next(csv.reader([r["header"]]))): r["paths"] for r in grouped.collect()}
+
+
 def read_chart_csv_files(spark: SparkSession, paths, fetched_at=None) -> DataFrame:
     """Read downloaded chart CSV files, binding columns by header name.
 
-    The header of the first file names the columns; with `enforceSchema`
-    off, Spark checks every other file's header against those names and
-    fails loudly on a file whose layout differs.  A missing required field
-    raises; extra columns are ignored.  Line numbers are not recoverable
-    from a distributed CSV scan, so `line_no` is the rank of the row within
-    its file in scan order."""
+    Files are grouped by header layout; each layout is read with its own
+    header as the schema and Spark's header check on, so a file is bound by
+    its own column names, and the layouts are united by name.  A missing
+    required field raises; extra columns are ignored.  Line numbers are the
+    row order within each file."""
     options = dict(header=True, multiLine=True, escape='"', quote='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    header = spark.read.options(**options).csv(paths).columns
-    missing = [c for c in REQUIRED_CHART_FIELDS if c not in header]
-    if missing:
-        raise ValueError(f"chart files lack header columns: {missing}")
-    schema = ", ".join(f"`{c}` string" for c in header)
-    raw = spark.read.schema(schema).options(**options, enforceSchema=False).csv(paths)
-    raw = raw.select(*[F.col(f"`{c}`") for c in header], F.col("_metadata.file_path").alias("_path"))
-    fields = [F.col(c) if c in header else F.lit(None).cast("string").alias(c) for c in CHART_FIELDS]
+    parts = []
+    for header, files in sorted(_header_layouts(spark, paths).items()):
+        missing = [c for c in REQUIRED_CHART_FIELDS if c not in header]
+        if missing:
+            raise ValueError(f"chart files lack header columns {missing}: {files[:3]}")
+        schema = ", ".join(f"`{c}` string" for c in header)
+        raw = spark.read.schema(schema).options(**options, enforceSchema=False).csv(files)
+        fields = [F.col(f"`{c}`") if c in header else F.lit(None).cast("string").alias(c) for c in CHART_FIELDS]
+        parts.append(raw.select(F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_order"), *fields))
+    if not parts:
+        raise ValueError(f"no chart files under {paths}")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     rel_path = F.regexp_extract("_path", r"(charts/[^/]+/[^/]+)\z", 1)
-    out = raw.select(
-        F.when(rel_path != "", rel_path).otherwise(F.col("_path")).alias("file_path"),
-        F.monotonically_increasing_id().alias("_order"),
-        *fields,
-    )
+    out = out.withColumn("file_path", F.when(rel_path != "", rel_path).otherwise(F.col("_path")))
     w = Window.partitionBy("file_path").orderBy("_order")
-    out = out.withColumn("line_no", F.row_number().over(w)).drop("_order")
+    out = out.withColumn("line_no", F.row_number().over(w))
     ts = F.lit(fetched_at).cast("timestamp_ntz") if fetched_at is not None else F.lit(None).cast("timestamp_ntz")
     return out.withColumn("fetched_at", ts).select("file_path", "line_no", *CHART_FIELDS, "fetched_at")
 

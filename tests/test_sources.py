@@ -43,11 +43,12 @@ def test_chart_file_without_a_required_column_fails(spark, scratch):
         read_chart_csv_files(spark, f"{scratch}/charts/2024-03-01/*.csv")
 
 
-def test_chart_files_with_differing_headers_fail_loudly(spark, scratch):
-    _write(f"{scratch}/charts/d/regional-a-daily-d.csv", HEADER_A + "\n1,music:track:A,x,y,z,1,1,1,5\n")
-    _write(f"{scratch}/charts/d/regional-b-daily-d.csv", HEADER_B + "\nmusic:track:C,7,1,j,t,1,1,1,w,l\n")
-    with pytest.raises(Exception):
-        read_chart_csv_files(spark, f"{scratch}/charts/d/*.csv").collect()
+def test_chart_files_with_differing_headers_bind_each_by_name(spark, scratch):
+    # Made-up files of one date in two layouts, one with a byte-order mark.
+    _write(f"{scratch}/charts/d/regional-a-daily-d.csv", "\ufeff" + HEADER_A + "\n1,music:track:A,x,y,z,1,1,1,5\n")
+    _write(f"{scratch}/charts/d/regional-b-daily-d.csv", HEADER_B + "\nmusic:track:C,7,2,j,t,1,1,1,w,l\n")
+    rows = {r["uri"]: (r["rank"], r["streams"], r["track_name"]) for r in read_chart_csv_files(spark, f"{scratch}/charts/d/*.csv").collect()}
+    assert rows == {"music:track:A": ("1", "5", "y"), "music:track:C": ("2", "7", "t")}
 
 
 def test_document_files_parse_like_the_table(spark, scratch):
