@@ -25,12 +25,12 @@ from chartloom.operators import fetch as fetch_ops
 from chartloom.operators import pages as page_ops
 from chartloom.operators.loading import TABLES, build_table
 from chartloom.plans.layout import Layout
-from chartloom.plans.sinks import VersionedTable, observed_rows, write_counted, write_dated_csv, write_dated_parquet
+from chartloom.plans.sinks import VersionedTable, observed_rows, write_dated_csv, write_dated_parquet
 from chartloom.sources.api import api_responses
 from chartloom.sources.catalogue import catalogue_docs, parse_documents
-from chartloom.sources.fansite import fan_pages, info_docs, parse_info, review_docs, review_lists
+from chartloom.sources.fansite import info_docs, latest_pages, parse_info, review_docs, review_lists
 from chartloom.sources.objects import landed_keys_of, object_keys
-from chartloom.sources.staged import CSV_WRITE_OPTIONS, scan_staged_csv
+from chartloom.sources.staged import scan_staged_csv
 from chartloom.sources.tables import read_table
 
 log = logging.getLogger("chartloom")
@@ -182,8 +182,6 @@ def _pages_of(spark: SparkSession, tables_dir: str, track_ids: DataFrame | None)
     pages = read_table(spark, tables_dir, "fan_pages")
     if track_ids is not None:
         pages = pages.join(track_ids.select("track_id").distinct(), "track_id", "left_semi")
-    from chartloom.sources.fansite import latest_pages
-
     return latest_pages(pages)
 
 

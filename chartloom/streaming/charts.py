@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.operators.analytics import DEFAULT_EXCLUDED
-from chartloom.operators.charts import chart_facts, latest_normalized, normalize_lines, run_date_cursor
+from chartloom.operators.charts import chart_facts, latest_normalized, normalize_lines
 from chartloom.plans.layout import Layout
 from chartloom.plans.sinks import VersionedTable
 from chartloom.streaming.sources import table_stream
