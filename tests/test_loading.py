@@ -120,3 +120,17 @@ def test_create_tables_keeps_or_replaces(spark, scratch):
     assert set(r["action"] for r in jobs.create_tables(spark, scratch).collect()) == {"kept"}
     assert set(r["action"] for r in jobs.create_tables(spark, scratch, replace=True).collect()) == {"replaced"}
     assert VersionedTable(spark, scratch + "/album").read().columns[0] == "id"
+
+
+def test_staged_scan_round_trips_the_flattened_rows(spark, sf01):
+    from chartloom.operators.catalogue import flatten_track
+
+    staged = jobs.read_staged(spark, sf01, "track").collect()
+    flat = flatten_track(spark, sf01).collect()
+
+    def text(v):
+        return None if v is None or v == "" else str(v)
+
+    assert sorted((r["track_id"], r["album_id"], r["name"], r["duration_ms"], r["run_date"]) for r in staged) == sorted(
+        (text(r["track_id"]), text(r["album_id"]), text(r["name"]), text(r["duration_ms"]), r["run_date"]) for r in flat
+    )
