@@ -81,8 +81,13 @@ class PartitionVersions:
                     newest[name] = part.getPath().toString()
         return [newest[k] for k in sorted(newest)]
 
-    def read(self, fmt: str = "parquet", schema: str | None = None, options: dict | None = None) -> DataFrame | None:
+    def read(self, fmt: str = "parquet", schema: str | None = None, options: dict | None = None, values=None) -> DataFrame | None:
+        """Newest version of every partition, or of the partitions whose
+        value is in `values` only."""
         paths = self.current_paths()
+        if values is not None:
+            wanted = {str(v) for v in values}
+            paths = [p for p in paths if p.rsplit("/", 1)[-1].split("=", 1)[1] in wanted]
         if not paths:
             return None
         reader = self.spark.read.format(fmt).options(**(options or {})).option("basePath", self.root)

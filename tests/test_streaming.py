@@ -51,3 +51,4 @@ def test_streaming_review_extract_equals_batch(spark, sf001, scratch):
     rest.to_parquet(os.path.join(folder, "part-1.parquet"), index=False)
     final = rows(streaming_review_extract(spark, scratch))
     assert final == rows(scraped_reviews(spark, sf001))
+    assert rows(streaming_review_extract(spark, scratch)) == final
