@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartloom.operators.catalogue import ACCEPTED_CATALOGUE_CTE, Catalogue
-from chartloom.operators.charts import CHART_FACTS_CTE, chart_facts, chart_rows
+from chartloom.operators.charts import CHART_FACTS_CTE, chart_facts, chart_rows, normalize_lines
+from chartloom.operators.loading import TRACK_CHART, split_rows
+from chartloom.sources.charts import latest_chart_lines
+from chartloom.sources.tables import read_table
 from chartloom.operators.fansite import ACCEPTED_FANSITE_CTE, FanSite
 
 DEFAULT_EXCLUDED = ("global",)
@@ -128,6 +131,23 @@ def genre_share_by_region_of(facts: DataFrame, tags: DataFrame) -> DataFrame:
     return per_tag.join(totals, "region").select("region", "tag", "streams", share.alias("share"))
 
 
+def label_share_of(lines: DataFrame, **filters) -> DataFrame:
+    """Each record label's (the chart line's `source`) share of a region's
+    streams.  Facts are the accepted chart facts with their label, each
+    distinct (fact, label) once, filtered like the other analyses."""
+    rows = normalize_lines(latest_chart_lines(lines, drop_copies=False), extra=("source",))
+    accepted, _ = split_rows(rows.select("source", *TRACK_CHART.columns), TRACK_CHART, keep=("source",))
+    facts = filter_facts(accepted.distinct(), **filters)
+    per_label = facts.groupBy("region", F.col("source").alias("label")).agg(F.sum("stream_count").cast("bigint").alias("streams"))
+    totals = per_label.groupBy("region").agg(F.sum("streams").alias("total"))
+    share = F.try_divide(F.col("streams").cast("double"), F.col("total").cast("double"))
+    return per_label.join(totals, "region").select("region", "label", "streams", share.alias("share"))
+
+
+def label_share(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    return label_share_of(read_table(spark, tables_dir, "chart_lines"), **filters)
+
+
 def streams_by_region(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     return streams_by_region_of(facts_for(spark, tables_dir, **filters))
 
@@ -211,3 +231,14 @@ per_tag AS (
   HAVING sum(ts.streams) > 0
 )
 SELECT region, tag, streams, CAST(streams AS DOUBLE) / CAST(sum(streams) OVER (PARTITION BY region) AS DOUBLE) AS share FROM per_tag"""
+
+LABEL_SHARE_SQL = "WITH " + CHART_FACTS_CTE + r""",
+labelled AS (
+  SELECT DISTINCT source, track_id, now_rank, peak_rank, previous_rank, total_days_on_chart, stream_count, region, chart_date
+  FROM chart_rows
+  WHERE nullif(track_id, '') IS NOT NULL AND now_rank IS NOT NULL AND peak_rank IS NOT NULL
+    AND previous_rank IS NOT NULL AND total_days_on_chart IS NOT NULL AND stream_count IS NOT NULL
+    AND nullif(region, '') IS NOT NULL AND chart_date IS NOT NULL AND region NOT IN ('global')
+),
+per_label AS (SELECT region, source AS label, CAST(sum(stream_count) AS BIGINT) AS streams FROM labelled GROUP BY region, source)
+SELECT region, label, streams, CAST(streams AS DOUBLE) / CAST(sum(streams) OVER (PARTITION BY region) AS DOUBLE) AS share FROM per_label"""

@@ -35,11 +35,13 @@ def normalize_chart(lines: DataFrame, drop_copies: bool = True) -> DataFrame:
     return normalize_lines(latest_chart_lines(lines, drop_copies)).drop("fetched_at")
 
 
-def normalize_lines(lines: DataFrame) -> DataFrame:
+def normalize_lines(lines: DataFrame, extra=()) -> DataFrame:
     """Row-by-row part of the normalisation, keeping `fetched_at` so the
-    latest-download rule can run later (as the streaming ingest does)."""
+    latest-download rule can run later (as the streaming ingest does).
+    `extra` source columns are carried along unchanged."""
     latest = with_path_parts(lines)
     return latest.select(
+        *extra,
         "file_path",
         "line_no",
         id_from_uri("uri").alias("track_id"),
@@ -164,7 +166,8 @@ chart_rows AS (
     CASE WHEN regexp_full_match(days_on_chart, '-?[0-9]+') THEN TRY_CAST(days_on_chart AS INTEGER) END AS total_days_on_chart,
     CASE WHEN regexp_full_match(streams, '-?[0-9]+') THEN TRY_CAST(streams AS BIGINT) END AS stream_count,
     string_split(string_split(file_path, '/')[-1], '-')[2] AS region,
-    TRY_CAST(string_split(file_path, '/')[2] AS DATE) AS chart_date
+    TRY_CAST(string_split(file_path, '/')[2] AS DATE) AS chart_date,
+    source
   FROM latest_lines
 )"""
 
