@@ -10,6 +10,7 @@ the folder of raw tables and writes under that dataset's work folder."""
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -410,18 +411,32 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFr
     if run_date is None:
         run_date = chart_ops.run_date_cursor(read_table(spark, tables_dir, "chart_lines")).first()["last_date"]
     day = str(run_date)
+    clock = [time.perf_counter()]
+
+    def step(name):
+        now = time.perf_counter()
+        log.info("daily_refresh %s: %s took %.1f s", day, name, now - clock[0])
+        clock[0] = now
+
     chart_daily_ingest(spark, tables_dir, [day])
+    step("chart ingest")
     catalogue_fetch(spark, tables_dir, dates=[day])
+    step("catalogue fetch")
     stage_catalogue(spark, tables_dir, run_dates=[day])
+    step("catalogue staging")
     new_ids = fetch_ops.new_track_ids(spark, tables_dir).where(F.col("chart_date") == F.lit(day).cast("date"))
     new_ids = new_ids.checkpoint(eager=True)
     scrape_info_documents(spark, tables_dir, new_ids)
+    step("information pages")
     scrape_review_documents(spark, tables_dir, new_ids)
+    step("review pages")
     stage_fansite(spark, tables_dir, run_dates=[day])
+    step("fan-site staging")
     out = []
     for name in TABLES:
         table = load_table(spark, tables_dir, name, stage=False)
         out.append(table.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table"), "rows"))
+        step(f"load {name}")
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)
