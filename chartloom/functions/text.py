@@ -50,6 +50,7 @@ def strict_int(text, data_type: str = "int") -> Column:
 
 
 def empty_to_null(c) -> Column:
+    """The empty string as null."""
     return F.nullif(_c(c), F.lit(""))
 
 

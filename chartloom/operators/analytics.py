@@ -23,6 +23,7 @@ DEFAULT_EXCLUDED = ("global",)
 
 
 def filter_facts(facts: DataFrame, exclude_regions=DEFAULT_EXCLUDED, date_from=None, date_to=None, regions=None) -> DataFrame:
+    """Drop excluded regions, then apply the optional region and date-range filters."""
     cond = F.lit(True)
     if exclude_regions:
         cond = cond & ~F.col("region").isin(list(exclude_regions))
@@ -42,18 +43,21 @@ def facts_for(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
 
 
 def streams_by_region_of(facts: DataFrame) -> DataFrame:
+    """Total streams and fact count per region."""
     return facts.groupBy("region").agg(
         F.sum("stream_count").cast("bigint").alias("streams"), F.count(F.lit(1)).cast("bigint").alias("lines")
     )
 
 
 def daily_streams_by_region_of(facts: DataFrame) -> DataFrame:
+    """Streams and distinct tracks per region and chart date."""
     return facts.groupBy("region", "chart_date").agg(
         F.sum("stream_count").cast("bigint").alias("streams"), F.countDistinct("track_id").cast("bigint").alias("tracks")
     )
 
 
 def track_streams(facts: DataFrame) -> DataFrame:
+    """Summed streams per track."""
     return facts.groupBy("track_id").agg(F.sum("stream_count").cast("bigint").alias("streams"))
 
 
@@ -68,6 +72,7 @@ def _least_names(named: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 
 def top_tracks_of(facts: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
+    """The k most streamed tracks, ties to the lower id, names attached afterwards."""
     top = track_streams(facts).orderBy(F.desc("streams"), F.asc("track_id")).limit(k)
     names = _least_names(tracks, "track_id", top)
     ranked = top.join(names, "track_id", "left").withColumn(
@@ -119,6 +124,7 @@ def genre_stream_share_of(facts: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def genre_share_by_region_of(facts: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each tag's share of each region's tagged streams."""
     per = facts.groupBy("region", "track_id").agg(F.sum("stream_count").alias("streams"))
     per_tag = (
         per.join(_tag_links(tags), "track_id")
@@ -145,35 +151,43 @@ def label_share_of(lines: DataFrame, **filters) -> DataFrame:
 
 
 def label_share(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Record-label shares of streams per region."""
     return label_share_of(read_table(spark, tables_dir, "chart_lines"), **filters)
 
 
 def streams_by_region(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Streams per chart region, the dashboard's country view."""
     return streams_by_region_of(facts_for(spark, tables_dir, **filters))
 
 
 def daily_streams_by_region(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Daily streams per region, the country view's time series."""
     return daily_streams_by_region_of(facts_for(spark, tables_dir, **filters))
 
 
 def top_tracks(spark: SparkSession, tables_dir: str, k: int = 10, **filters) -> DataFrame:
+    """The ten most streamed tracks with names."""
     return top_tracks_of(facts_for(spark, tables_dir, **filters), Catalogue.of(spark, tables_dir).tracks(), k)
 
 
 def top_tracks_by_region(spark: SparkSession, tables_dir: str, k: int = 10, **filters) -> DataFrame:
+    """The ten most streamed tracks of each region."""
     return top_tracks_by_region_of(facts_for(spark, tables_dir, **filters), Catalogue.of(spark, tables_dir).tracks(), k)
 
 
 def top_artists(spark: SparkSession, tables_dir: str, k: int = 10, **filters) -> DataFrame:
+    """The ten most streamed artists, each credited with its tracks' full streams."""
     cat = Catalogue.of(spark, tables_dir)
     return top_artists_of(facts_for(spark, tables_dir, **filters), cat.bridge(), cat.artists(), k)
 
 
 def genre_stream_share(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Each tag's share of tagged streams."""
     return genre_stream_share_of(facts_for(spark, tables_dir, **filters), FanSite.of(spark, tables_dir).tags())
 
 
 def genre_share_by_region(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Each tag's share of tagged streams within each region."""
     return genre_share_by_region_of(facts_for(spark, tables_dir, **filters), FanSite.of(spark, tables_dir).tags())
 
 

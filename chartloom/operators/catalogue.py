@@ -41,6 +41,7 @@ def flatten_album_of(parsed: DataFrame) -> DataFrame:
 
 
 def flatten_artist_of(parsed: DataFrame) -> DataFrame:
+    """One row per artist document: id, name and type as given."""
     return _kind(parsed, "artist").select(
         "object_key", "run_date", F.col("id").alias("artist_id"), "name", "type"
     )
@@ -65,26 +66,32 @@ def referenced_ids_of(parsed: DataFrame) -> DataFrame:
 
 
 def parsed_docs(spark: SparkSession, tables_dir: str, kinds=None) -> DataFrame:
+    """Distinct landed documents, optionally of some kinds, parsed with the declared schema."""
     return parse_documents(catalogue_docs(spark, tables_dir, kinds))
 
 
 def flatten_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed track document."""
     return flatten_track_of(parsed_docs(spark, tables_dir, ("track",)))
 
 
 def flatten_album(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed album document, release date as text."""
     return flatten_album_of(parsed_docs(spark, tables_dir, ("album",)))
 
 
 def flatten_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed artist document."""
     return flatten_artist_of(parsed_docs(spark, tables_dir, ("artist",)))
 
 
 def track_artist_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bridge row per listed artist of each track document."""
     return bridge_of(parsed_docs(spark, tables_dir, ("track",))).select("track_id", "artist_id")
 
 
 def referenced_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Album and artist ids named by landed track documents."""
     return referenced_ids_of(parsed_docs(spark, tables_dir, ("track",)))
 
 
@@ -132,6 +139,7 @@ def catalogue_versions_of(cat: Catalogue) -> DataFrame:
 
 
 def catalogue_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids loaded in more than one differing version."""
     return catalogue_versions_of(Catalogue.of(spark, tables_dir))
 
 

@@ -79,6 +79,7 @@ def chart_facts(rows: DataFrame) -> DataFrame:
 
 
 def typed_load_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart lines that fail the typed load, with the failing fields."""
     return rejected_chart_rows(chart_rows(spark, tables_dir))
 
 
@@ -109,6 +110,7 @@ def late_chart_files_of(lines: DataFrame, late_after_days: int = 3) -> DataFrame
 
 
 def late_chart_files(spark: SparkSession, tables_dir: str, late_after_days: int = 3) -> DataFrame:
+    """Every chart file with its downloads, copies and lateness."""
     return late_chart_files_of(read_table(spark, tables_dir, "chart_lines"), late_after_days)
 
 

@@ -48,15 +48,18 @@ def staged_review_rows(docs: DataFrame) -> DataFrame:
 
 
 def track_information(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One information row per distinct landed document, whatever its tags."""
     rows = parse_info(info_docs(spark, tables_dir))
     return rows.select("track_id", "listeners", "length", "page_url", "introduction").distinct()
 
 
 def track_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (track, tag) pairs, a null tag for tagless documents."""
     return tag_rows(parse_info(info_docs(spark, tables_dir))).select("track_id", "tags").distinct()
 
 
 def flatten_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed review rows of every document, exact repeats within a document once."""
     rows = review_rows(review_docs(spark, tables_dir))
     return rows.select(
         "track_id",

@@ -175,30 +175,36 @@ def enrich_batches(batches: DataFrame, fetch: Callable[[str, list[str]], list],
 
 
 def new_track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chart date, charted ids not landed before that date."""
     return new_track_ids_of(read_table(spark, tables_dir, "chart_lines"), landed_keys_of(object_keys(spark, tables_dir)))
 
 
 def shard_rows(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Ids to fetch, numbered and cut into k contiguous shards."""
     lines = read_table(spark, tables_dir, "chart_lines")
     shards, _ = shard_rows_of(wanted_track_ids(lines, landed_keys_of(object_keys(spark, tables_dir))), k)
     return shards
 
 
 def batch_ids(spark: SparkSession, tables_dir: str, k: int = 3, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Request batches of at most 20 ids per shard."""
     lines = read_table(spark, tables_dir, "chart_lines")
     shards, size = shard_rows_of(wanted_track_ids(lines, landed_keys_of(object_keys(spark, tables_dir))), k)
     return batch_ids_of(shards, size, batch_size)
 
 
 def route_error_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose latest answer was an error or null, for a bounded retry."""
     return route_error_items_of(api_responses(spark, tables_dir))
 
 
 def merge_new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Albums and artists referenced by fetched tracks and not yet landed."""
     return merge_new_ids_of(api_responses(spark, tables_dir), landed_keys_of(object_keys(spark, tables_dir)))
 
 
 def land_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of newly fetched ids keyed by requested id and run date."""
     return land_raw_of(api_responses(spark, tables_dir))
 
 

@@ -82,14 +82,17 @@ def rank_trajectory_of(facts: DataFrame) -> DataFrame:
 
 
 def chart_entries(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Entries, re-entries and exits per region and chart date."""
     return chart_entries_of(facts_for(spark, tables_dir, **filters))
 
 
 def artist_region_reach(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Regions, best rank and streams per artist and chart date."""
     return artist_region_reach_of(facts_for(spark, tables_dir, **filters), Catalogue.of(spark, tables_dir).bridge())
 
 
 def rank_trajectory(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Chart history of each track in each region."""
     return rank_trajectory_of(facts_for(spark, tables_dir, **filters))
 
 

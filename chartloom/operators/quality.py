@@ -51,6 +51,7 @@ def catalogue_gaps_of(facts: DataFrame, cat: Catalogue) -> DataFrame:
 
 
 def catalogue_gaps(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Charted tracks the loaded catalogue cannot fully describe."""
     return catalogue_gaps_of(facts_for(spark, tables_dir, **filters), Catalogue.of(spark, tables_dir))
 
 

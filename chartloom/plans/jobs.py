@@ -172,6 +172,7 @@ def stage_catalogue(spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENT
 
 
 def catalogue_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every run date's entity CSVs and report the staged rows per (entity, run_date)."""
     parts = stage_catalogue(spark, tables_dir)
     return _entity_counts(parts)
 
@@ -257,6 +258,7 @@ def upsert_reviews(spark: SparkSession, tables_dir: str, scraped: DataFrame) ->
 
 
 def upsert_review_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the reviews scraped from every landed review page into the stored review documents; one row per track with its source and list length."""
     scraped = page_ops.scraped_reviews(spark, tables_dir).checkpoint(eager=True)
     return upsert_reviews(spark, tables_dir, scraped)
 
@@ -287,6 +289,7 @@ def stage_fansite(spark: SparkSession, tables_dir: str, entities=FANSITE_ENTITIE
 
 
 def fansite_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage information, tag and review rows and report the rows per (entity, run_date)."""
     return _entity_counts(stage_fansite(spark, tables_dir))
 
 
@@ -321,34 +324,42 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, stage: bool = Tr
 
 
 def load_track(spark, tables_dir):
+    """Rebuild the track table; see `load_table`."""
     return load_table(spark, tables_dir, "track")
 
 
 def load_album(spark, tables_dir):
+    """Rebuild the album table (partial release dates padded to the first day); see `load_table`."""
     return load_table(spark, tables_dir, "album")
 
 
 def load_artist(spark, tables_dir):
+    """Rebuild the artist table; see `load_table`."""
     return load_table(spark, tables_dir, "artist")
 
 
 def load_track_artist(spark, tables_dir):
+    """Rebuild the track-to-artist bridge (distinct pairs, no id column); see `load_table`."""
     return load_table(spark, tables_dir, "track_artist")
 
 
 def load_track_chart(spark, tables_dir):
+    """Rebuild the chart fact table, partitioned by chart date; see `load_table`."""
     return load_table(spark, tables_dir, "track_chart")
 
 
 def load_information(spark, tables_dir):
+    """Rebuild the track information table; see `load_table`."""
     return load_table(spark, tables_dir, "information")
 
 
 def load_tags(spark, tables_dir):
+    """Rebuild the track tag table; see `load_table`."""
     return load_table(spark, tables_dir, "tags")
 
 
 def load_reviews(spark, tables_dir):
+    """Rebuild the reviews table from each track's latest review file, without de-duplication across files; see `load_table`."""
     return load_table(spark, tables_dir, "reviews")
 
 
@@ -374,6 +385,7 @@ UNUSED_TABLES = {
 
 
 def model_schemas() -> dict[str, T.StructType]:
+    """Spark schemas of every table of the warehouse model, including the unused genre tables."""
     out = {}
     for name, spec in TABLES.items():
         fields = [T.StructField("id", T.LongType(), False)] if spec.numbered else []

@@ -21,6 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the session's file system."""
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -103,6 +104,7 @@ def write_dated_csv(df: DataFrame, path: str, partition_col: str = "run_date") -
 
 
 def write_dated_parquet(df: DataFrame, path: str, partition_col: str = "run_date") -> int:
+    """Parquet partitions, a rerun replacing only the partitions present in `df`."""
     return PartitionVersions(df.sparkSession, path).write(df, partition_col, "parquet")
 
 

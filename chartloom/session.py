@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "chartloom", conf: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs are planned for (adaptive execution, skew joins, UTC, no UI)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -44,6 +45,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
+    """The shared folder jobs write under."""
     explicit = spark.conf.get("chartloom.work.dir", None)
     if explicit:
         return explicit.rstrip("/")

@@ -21,6 +21,7 @@ ENTITY_OF_KIND = {"tracks": "track", "albums": "album", "artists": "artist"}
 
 
 def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded batch responses of the catalogue API."""
     return read_table(spark, tables_dir, "api_responses")
 
 
@@ -56,6 +57,7 @@ def unpack_items(responses: DataFrame) -> DataFrame:
 
 
 def unpack_batch_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per item of each answered response, paired with its requested id by position."""
     u = unpack_items(api_responses(spark, tables_dir))
     ok = F.col("status") == "ok"
     return u.select(

@@ -42,6 +42,7 @@ def latest_chart_lines(lines: DataFrame, drop_copies: bool = True) -> DataFrame:
 
 
 def with_path_parts(lines: DataFrame) -> DataFrame:
+    """Add the region and chart date taken from each line's file path."""
     return lines.withColumns(
         {"region": region_from_path("file_path"), "chart_date": chart_date_from_path("file_path")}
     )

@@ -19,10 +19,12 @@ REVIEW_DOC_SCHEMA = "map<string, array<struct<review:string, date:string, likes:
 
 
 def info_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct landed information documents."""
     return read_table(spark, tables_dir, "info_docs").dropDuplicates(["object_key", "run_date"])
 
 
 def review_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct landed review documents."""
     return read_table(spark, tables_dir, "review_docs").dropDuplicates(["object_key", "run_date"])
 
 
@@ -49,6 +51,7 @@ def parse_info(docs: DataFrame) -> DataFrame:
 
 
 def scan_info_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every distinct information document."""
     return parse_info(info_docs(spark, tables_dir)).drop("listeners_text", "length_text", "genres_text")
 
 
@@ -77,6 +80,7 @@ def review_entries(docs: DataFrame) -> DataFrame:
 
 
 def scan_reviews_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listed review of every distinct review document, fields as text."""
     return review_entries(review_docs(spark, tables_dir)).select(
         "track_id", "run_date", "pos", "review", "date", strict_int("likes_text", "bigint").alias("likes")
     )
@@ -95,4 +99,5 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 
 def fan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest fetch with HTML of every landed page."""
     return latest_pages(read_table(spark, tables_dir, "fan_pages"))

@@ -36,14 +36,17 @@ def landed_keys_of(objects: DataFrame) -> DataFrame:
 
 
 def object_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw bucket's object listing."""
     return read_table(spark, tables_dir, "object_keys")
 
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored objects (not folder markers) split into prefix and name."""
     return file_manifest_of(object_keys(spark, tables_dir))
 
 
 def landed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue ids already landed, read from object names."""
     return landed_keys_of(object_keys(spark, tables_dir))
 
 

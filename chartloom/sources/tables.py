@@ -18,6 +18,7 @@ RAW_TABLES = (
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a raw table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
