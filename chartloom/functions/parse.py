@@ -69,7 +69,8 @@ def _minute_timestamp(year, month, day, hour12, minute, meridiem) -> Column:
     h = hour12.cast("int")
     hour = F.when((h >= 1) & (h <= 12), (h % 12) + F.when(F.lower(meridiem) == "pm", 12).otherwise(0))
     text = F.format_string("%04d-%02d-%02d %02d:%s", year.cast("int"), month, day.cast("int"), hour, minute)
-    return F.when(month.isNotNull() & hour.isNotNull(), text.try_cast("timestamp_ntz"))
+    valid = month.isNotNull() & hour.isNotNull() & (year.cast("int") >= 1)
+    return F.when(valid, text.try_cast("timestamp_ntz"))
 
 
 def parse_review_time(text, fetched_at) -> Column:
