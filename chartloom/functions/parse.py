@@ -97,9 +97,9 @@ def parse_review_time(text, fetched_at) -> Column:
 
 def parse_staged_minute(text) -> Column:
     """Staged review date 'yyyy-MM-dd HH:mm' to TIMESTAMP_NTZ; null when the
-    text has another shape or names an impossible date."""
+    text has another shape or names an impossible date (year 0000 included)."""
     t = _c(text)
-    return F.when(t.rlike(STAGED_MINUTE), t.try_cast("timestamp_ntz"))
+    return F.when(t.rlike(STAGED_MINUTE) & (t.substr(1, 4) != "0000"), t.try_cast("timestamp_ntz"))
 
 
 def coerce_release_date(text) -> Column:

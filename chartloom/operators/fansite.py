@@ -148,7 +148,7 @@ tags_acc AS (
 ),
 reviews_typed AS (
   SELECT track_id, review, date AS date_text, likes_text,
-    CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}') THEN TRY_CAST(date AS TIMESTAMP) END AS date,
+    CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}') AND substr(date, 1, 4) <> '0000' THEN TRY_CAST(date AS TIMESTAMP) END AS date,
     CASE WHEN regexp_full_match(likes_text, '-?[0-9]+') THEN TRY_CAST(likes_text AS BIGINT) END AS likes
   FROM rev_latest
 ),
@@ -175,7 +175,7 @@ FROM rev_entries"""
 
 FLATTEN_REVIEWS_SQL = "WITH " + FANSITE_ROWS_CTE + r"""
 SELECT track_id, run_date, review,
-  CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}') THEN TRY_CAST(date AS TIMESTAMP) END AS date,
+  CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}') AND substr(date, 1, 4) <> '0000' THEN TRY_CAST(date AS TIMESTAMP) END AS date,
   CASE WHEN regexp_full_match(likes_text, '-?[0-9]+') THEN TRY_CAST(likes_text AS BIGINT) END AS likes
 FROM rev_rows"""
 
