@@ -23,7 +23,7 @@ JOBS = {
     for fn in (
         analytics.streams_by_region, analytics.daily_streams_by_region, analytics.top_tracks, analytics.top_tracks_by_region,
         analytics.top_artists, analytics.genre_stream_share, analytics.genre_share_by_region, analytics.label_share,
-        history.chart_entries, history.artist_region_reach, history.rank_trajectory, quality.catalogue_gaps,
+        history.chart_entries, history.artist_region_reach, history.rank_trajectory, history.tag_trends, quality.catalogue_gaps,
         catalogue.catalogue_versions, catalogue.flatten_track, catalogue.flatten_album, catalogue.flatten_artist,
         catalogue.track_artist_bridge, catalogue.referenced_ids, charts.typed_load_filter, charts.late_chart_files,
         reports.run_counts, fansite.flatten_reviews, fansite.track_information, fansite.track_tags,

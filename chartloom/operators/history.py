@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.analytics import FILTERED_FACTS_CTE, facts_for
 from chartloom.operators.catalogue import ACCEPTED_CATALOGUE_CTE, Catalogue
+from chartloom.operators.fansite import ACCEPTED_FANSITE_CTE, FanSite
 
 
 def chart_entries_of(facts: DataFrame) -> DataFrame:
@@ -81,6 +82,25 @@ def rank_trajectory_of(facts: DataFrame) -> DataFrame:
     )
 
 
+def tag_trends_of(facts: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per tag and chart date: streams of its tracks that day, the number of
+    those tracks, and its share of the day's tagged streams.  Streams are
+    summed per (date, track) before the tag join."""
+    per_day = facts.groupBy("chart_date", "track_id").agg(F.sum("stream_count").alias("streams"))
+    links = tags.select("track_id", F.col("tags").alias("tag")).distinct()
+    per_tag = per_day.join(links, "track_id").groupBy("tag", "chart_date").agg(
+        F.sum("streams").cast("bigint").alias("streams"), F.count(F.lit(1)).cast("bigint").alias("tracks")
+    )
+    totals = per_tag.groupBy("chart_date").agg(F.sum("streams").alias("total"))
+    share = F.try_divide(F.col("streams").cast("double"), F.col("total").cast("double"))
+    return per_tag.join(totals, "chart_date").select("tag", "chart_date", "streams", "tracks", share.alias("share"))
+
+
+def tag_trends(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Daily streams and share of each genre tag."""
+    return tag_trends_of(facts_for(spark, tables_dir, **filters), FanSite.of(spark, tables_dir).tags())
+
+
 def chart_entries(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Entries, re-entries and exits per region and chart date."""
     return chart_entries_of(facts_for(spark, tables_dir, **filters))
@@ -136,3 +156,13 @@ SELECT region, track_id, min(chart_date) AS first_date, max(chart_date) AS last_
        CAST(min(peak_rank) AS INTEGER) AS best_peak_rank, CAST(max(total_days_on_chart) AS INTEGER) AS max_days_on_chart,
        CAST(sum(stream_count) AS BIGINT) AS streams
 FROM ff GROUP BY region, track_id"""
+
+TAG_TRENDS_SQL = "WITH " + FILTERED_FACTS_CTE + ", " + ACCEPTED_FANSITE_CTE + r""",
+per_day AS (SELECT chart_date, track_id, sum(stream_count) AS streams FROM ff GROUP BY chart_date, track_id),
+per_tag AS (
+  SELECT t.tags AS tag, d.chart_date, CAST(sum(d.streams) AS BIGINT) AS streams, CAST(count(*) AS BIGINT) AS tracks
+  FROM per_day d JOIN (SELECT DISTINCT track_id, tags FROM tags_acc) t USING (track_id) GROUP BY t.tags, d.chart_date
+)
+SELECT tag, chart_date, streams, tracks,
+       CAST(streams AS DOUBLE) / CAST(sum(streams) OVER (PARTITION BY chart_date) AS DOUBLE) AS share
+FROM per_tag"""
