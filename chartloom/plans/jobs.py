@@ -103,11 +103,12 @@ def stored_run_date(spark: SparkSession, tables_dir: str):
 # ---------------------------------------------------------------- catalogue
 
 
-def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3, dates=None) -> DataFrame:
+def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3, dates=None, max_attempts: int = 3) -> DataFrame:
     """Resolve never-landed ids from the recorded batch responses: plan the
     request batches (at most 20 ids), land each ok document under its
     requested id and run date, route error and null items to the retry
-    table, and log counts of new ids and failures."""
+    table while they have had fewer than `max_attempts` requests (the rest
+    to a given-up table), and log counts of new ids and failures."""
     layout = Layout.of(spark, tables_dir)
     lines = chart_lines_for(spark, tables_dir, dates)
     objects = object_keys(spark, tables_dir)
@@ -123,8 +124,19 @@ def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3, dates=None
         "payload",
     )
     write_dated_parquet(docs, layout.raw("catalogue_fetched"), "run_date")
-    retry = resolved.where(F.col("status").isin("error", "null")).select("kind", "requested_id", "status", "error_status")
-    VersionedTable(spark, layout.state("retry")).write(retry)
+    oversized = responses.where(F.size(F.split("requested_ids", ",")) > fetch_ops.BATCH_SIZE).count()
+    if oversized:
+        log.warning("catalogue fetch: %d recorded requests name more than %d ids", oversized, fetch_ops.BATCH_SIZE)
+    attempts = fetch_ops.route_error_items_of(responses).select(
+        F.regexp_replace("kind", "s$", "").alias("kind"), "requested_id", "attempts"
+    )
+    failed = resolved.where(F.col("status").isin("error", "null")).select("kind", "requested_id", "status", "error_status")
+    failed = failed.join(attempts, ["kind", "requested_id"], "left").withColumn(
+        "retry", F.coalesce(F.col("attempts"), F.lit(0)) < F.lit(max_attempts)
+    )
+    VersionedTable(spark, layout.state("retry")).write(failed.where("retry").drop("retry"))
+    given_up = VersionedTable(spark, layout.state("given_up")).write(failed.where(~F.col("retry")).drop("retry"))
+    log.info("catalogue fetch: %s ids given up after %d attempts", given_up, max_attempts)
     for r in resolved.groupBy("kind", "status").count().collect():
         log.info("catalogue fetch %s %s: %d", r["kind"], r["status"], r["count"])
     return resolved.select("kind", "requested_id", "status", "returned_id", "name")

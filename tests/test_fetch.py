@@ -61,3 +61,16 @@ def test_items_pair_by_position_and_latest_answer_wins(spark):
     landed = {r["object_key"]: r for r in fetch.land_raw_of(responses).collect()}
     assert list(landed) == ["raw/catalogue/tracks/x.json"]
     assert json.loads(landed["raw/catalogue/tracks/x.json"]["payload"])["id"] == "x2"
+
+
+def test_retries_are_bounded(spark, sf01):
+    from chartloom.plans import jobs
+    from chartloom.plans.layout import Layout
+    from chartloom.plans.sinks import VersionedTable
+
+    failed = jobs.catalogue_fetch(spark, sf01, max_attempts=1).where(F.col("status").isin("error", "null")).count()
+    layout = Layout.of(spark, sf01)
+    assert VersionedTable(spark, layout.state("retry")).read().count() == 0
+    assert VersionedTable(spark, layout.state("given_up")).read().count() == failed > 0
+    jobs.catalogue_fetch(spark, sf01, max_attempts=10)
+    assert VersionedTable(spark, layout.state("retry")).read().count() == failed
