@@ -3,7 +3,7 @@ and fact aggregations never funnel through a single partition."""
 
 import pytest
 
-from chartloom.operators import analytics, catalogue, fansite, history, links, pages
+from chartloom.operators import analytics, catalogue, fansite, history, links, pages, quality
 from chartloom.sources.tables import read_table
 
 
@@ -22,6 +22,10 @@ def plan(df) -> str:
         analytics.top_artists,
         history.chart_entries,
         history.rank_trajectory,
+        history.tag_trends,
+        history.artist_region_reach,
+        quality.catalogue_gaps,
+        analytics.label_share,
         links.track_artist_names,
         fansite.flatten_reviews,
     ],
