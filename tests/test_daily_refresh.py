@@ -1,5 +1,9 @@
 """One business date end to end; rerunning the date changes nothing."""
 
+import os
+
+import pytest
+
 from chartloom.operators.loading import TABLES
 from chartloom.plans import jobs
 from chartloom.plans.layout import Layout
@@ -11,10 +15,12 @@ def _tables(spark, tables_dir):
     return {name: sorted(tuple(r) for r in VersionedTable(spark, layout.table(name)).read().collect()) for name in TABLES}
 
 
-def test_rerunning_a_date_changes_nothing(spark, sf001):
-    first = {r["table"]: r["rows"] for r in jobs.daily_refresh(spark, sf001).collect()}
-    before = _tables(spark, sf001)
-    second = {r["table"]: r["rows"] for r in jobs.daily_refresh(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rerunning_a_date_changes_nothing(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    first = {r["table"]: r["rows"] for r in jobs.daily_refresh(spark, tables).collect()}
+    before = _tables(spark, tables)
+    second = {r["table"]: r["rows"] for r in jobs.daily_refresh(spark, tables).collect()}
     assert first == second and set(first) == set(TABLES)
-    assert _tables(spark, sf001) == before
+    assert _tables(spark, tables) == before
     assert first["track_chart"] > 0 and first["track"] > 0
