@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+#: ASCII letters in lower case, all other bytes as they are
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: Bytes of words between white space: [^\x20\x09-\x0D]
 NOT_SPACE = np.ones(256, dtype=bool)
@@ -42,7 +43,7 @@ def mix64(x: np.ndarray) -> np.ndarray:
 def random_keys(n: int, seed: int) -> np.ndarray:
     """n fixed pseudo-random odd 64-bit multipliers."""
     steps = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return mix64(steps + np.uint64(seed) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
+    return mix64(steps + np.uint64(seed * 0xD1342543DE82EF95 % 2**64)) | np.uint64(1)
 
 
 _BYTE_KEYS = random_keys(1 << 12, 1)
@@ -114,7 +115,7 @@ def split_words(column: pa.Array, word_bytes: np.ndarray, lower: bool, max_bytes
         low, high = int(offsets[first]), int(offsets[last])
         part = data[low:high]
         if lower:
-            part = _LOWER[part]
+            part = LOWER[part]
         cuts = offsets[first : last + 1] - low
         inside = word_bytes[part]
         edges = cuts[(cuts > 0) & (cuts < len(part))]
@@ -129,6 +130,29 @@ def split_words(column: pa.Array, word_bytes: np.ndarray, lower: bool, max_bytes
         yield Texts(first, last - first, part, starts, ends, np.searchsorted(starts, cuts))
 
 
+class RangeHashes:
+    """Hashes of any runs of a sequence of word hashes; equal runs have equal
+    hashes wherever they lie.  Each seed gives an independent hash."""
+
+    _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def __init__(self, words: np.ndarray, seed: int):
+        base = int(random_keys(1, 100 + seed)[0])
+        known = self._powers.get(seed, (np.zeros(0, np.uint64),) * 2)
+        if len(known[0]) <= len(words):
+            steps = [np.full(2 * len(words) + 1, b, np.uint64) for b in (base, pow(base, -1, 2**64))]
+            for s in steps:
+                s[0] = 1
+                np.cumprod(s, out=s)
+            known = self._powers[seed] = (steps[0], steps[1])
+        self.back = known[1]
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * known[0][: len(words)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix64((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
+
+
 def window_hashes(words: np.ndarray, size: int, seed: int) -> np.ndarray:
     """Hash of words[p : p + size] for every p, also across texts; the caller
     drops windows that leave their text."""
