@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm.frames import documents, run_folder, stored
-from chartloom.llm.tokens import WordEncoder, read_tokenizer
+from chartloom.llm.tokens import read_tokenizer, shared_encoder
 
 WINDOW = 4096
 OPEN_WINDOWS = 8
@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, path: str, tokenizer_json: str) -> DataFrame
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer.value), Packer(_first_sequence(0))
+        encoder, packer = shared_encoder(tokenizer.value), Packer(_first_sequence(0))
         for batch in batches:
             named = batch.column("doc_id").to_pylist()
             for first, ids, bounds in encoder.encode(batch.column("text")):

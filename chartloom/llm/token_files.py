@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm.frames import documents, run_folder
-from chartloom.llm.tokens import WordEncoder, read_tokenizer
+from chartloom.llm.tokens import read_tokenizer, shared_encoder
 
 BLOCK_IDS = 1 << 16
 RECORD_IDS = 1 << 19
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str) -> None:
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value)
         shard, number, before = TaskContext.get().partitionId(), 0, 0
         doc_ids, lengths, parts = [], [], []
 

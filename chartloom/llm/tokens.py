@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,12 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return f.read()
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The worker's encoder, which keeps its words from one task to the next."""
+    return WordEncoder(tokenizer_json)
+
+
 class WordEncoder:
     """Encodes texts with a lower-casing tokenizer whose words end at white space."""
 
