@@ -118,7 +118,11 @@ def fit(labelled: DataFrame, per_language: int = 400, centroids: int = 4, min_si
     spark = labelled.sparkSession
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    ids = labelled.select("doc_id", "lang")
+    # Thin out large languages before ranking, to some three times the rows that are needed.
+    share = ids.groupBy("lang").agg((3 * per_language / F.count("*")).alias("share"))
+    thinned = ids.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= F.col("share") * (1 << 20))
+    chosen = thinned.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     # At most per_language ids for each language.
     sample = labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
     sample = stored(sample.select("lang", "text"), run_folder(spark, "language-sample"))
