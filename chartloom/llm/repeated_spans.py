@@ -8,9 +8,10 @@ their 16-word runs) travel as one path, some 18 edges long.  Equal edges have
 equal markers, so grouping paths by marker finds every repeat:
 
 - a marker of one document repeats nothing;
-- a marker whose paths are all equal doesn't branch: the whole path repeats,
-  with the document of smallest id as its source;
-- paths that differ branch, and are compared edge by edge.
+- of equal paths, all but those of the document with the smallest id, their
+  source, repeat from end to end;
+- where paths with the same marker differ, the graph branches, and the sources'
+  paths are compared edge by edge.
 
 Runs are compared by 128-bit fingerprints at their coordinates (document, first
 word).  All runs are judged on the input, not on what is left of it.
@@ -100,11 +101,13 @@ def repeated_spans(docs: DataFrame, work: str) -> DataFrame:
     named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     paths = stored(named.mapInArrow(_paths, "row_key long, doc_id long, marker long, path long, start int, edges int"), f"{work}/paths")
     seen = paths.groupBy("marker").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.min("path").alias("low"), F.max("path").alias("high"))
-    repeats = paths.join(seen.where("source < last"), "marker")
-    repeats = stored(repeats.select("row_key", "doc_id", "source", "start", "edges", (F.col("low") == F.col("high")).alias("whole")), f"{work}/repeats")
-    whole = repeats.where("whole AND source < doc_id").select("row_key", "start", (F.col("start") + F.col("edges") + RUN - 1).alias("stop"))
+    repeats = paths.join(seen.where("source < last"), "marker").withColumn("branches", F.col("low") != F.col("high"))
+    repeats = stored(repeats.select("marker", "path", "row_key", "doc_id", "start", "edges", "branches"), f"{work}/repeats")
+    first = repeats.groupBy("marker", "path").agg(F.min("doc_id").alias("source"))
+    placed = repeats.join(first, ["marker", "path"])
+    whole = placed.where("source < doc_id").select("row_key", "start", (F.col("start") + F.col("edges") + RUN - 1).alias("stop"))
 
-    branching = repeats.where("NOT whole").groupBy("row_key").agg(F.collect_set(F.struct("start", "edges")).alias("paths"))
+    branching = placed.where("branches AND source = doc_id").groupBy("row_key").agg(F.collect_set(F.struct("start", "edges")).alias("paths"))
     texts = named.join(branching.hint("shuffle_hash"), "row_key")
     edges = stored(texts.mapInArrow(_edges, "row_key long, doc_id long, print1 long, print2 long, start int"), f"{work}/edges")
     sources = edges.groupBy("print1", "print2").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
