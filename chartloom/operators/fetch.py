@@ -148,7 +148,8 @@ def land_raw_of(responses: DataFrame) -> DataFrame:
 def enrich_batches(batches: DataFrame, fetch: Callable[[str, list[str]], list], partitions: int | None = None, max_attempts: int = 3) -> DataFrame:
     """Resolve request batches with a caller-supplied `fetch(kind, ids)` that
     returns one JSON item text (or None) per id, in order.  Runs inside
-    Arrow-batched tasks; a batch that keeps failing after `max_attempts`
+    Arrow-batched tasks; an answer of another length counts as failed, and a
+    batch that keeps failing after `max_attempts`
     yields null items, which the retry routing picks up.  Spark may repeat a
     task, so `fetch` must be idempotent and its output should be written
     once before use."""
@@ -163,6 +164,8 @@ def enrich_batches(batches: DataFrame, fetch: Callable[[str, list[str]], list],
                 for _ in range(max_attempts):
                     try:
                         items = fetch(kind, id_list)
+                        if len(items) != len(id_list):
+                            raise ValueError(f"{len(items)} items for {len(id_list)} ids")
                         break
                     except Exception:
                         items = None

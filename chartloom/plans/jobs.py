@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,11 +104,19 @@ def stored_run_date(spark: SparkSession, tables_dir: str):
 
 
 def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3, dates=None, max_attempts: int = 3) -> DataFrame:
+    """Resolve never-landed ids and land their documents; see `fetch_documents`."""
+    resolved, _ = fetch_documents(spark, tables_dir, k, dates, max_attempts)
+    return resolved.select("kind", "requested_id", "status", "returned_id", "name")
+
+
+def fetch_documents(spark: SparkSession, tables_dir: str, k: int = 3, dates=None, max_attempts: int = 3) -> tuple[DataFrame, DataFrame]:
     """Resolve never-landed ids from the recorded batch responses: plan the
     request batches (at most 20 ids), land each ok document under its
     requested id and run date, route error and null items to the retry
     table while they have had fewer than `max_attempts` requests (the rest
-    to a given-up table), and log counts of new ids and failures."""
+    to a given-up table), and log counts of new ids and failures.  What
+    earlier runs landed or noted for other ids stays.  Returns the resolved ids
+    and the landed documents."""
     layout = Layout.of(spark, tables_dir)
     lines = chart_lines_for(spark, tables_dir, dates)
     objects = object_keys(spark, tables_dir)
@@ -123,7 +131,7 @@ def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3, dates=None
         "run_date",
         "payload",
     )
-    write_dated_parquet(docs, layout.raw("catalogue_fetched"), "run_date")
+    VersionedTable(spark, layout.raw("catalogue_fetched")).merge(docs, ["object_key", "run_date"])
     oversized = responses.where(F.size(F.split("requested_ids", ",")) > fetch_ops.BATCH_SIZE).count()
     if oversized:
         log.warning("catalogue fetch: %d recorded requests name more than %d ids", oversized, fetch_ops.BATCH_SIZE)
@@ -134,12 +142,13 @@ def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3, dates=None
     failed = failed.join(attempts, ["kind", "requested_id"], "left").withColumn(
         "retry", F.coalesce(F.col("attempts"), F.lit(0)) < F.lit(max_attempts)
     )
-    VersionedTable(spark, layout.state("retry")).write(failed.where("retry").drop("retry"))
-    given_up = VersionedTable(spark, layout.state("given_up")).write(failed.where(~F.col("retry")).drop("retry"))
+    ids = ["kind", "requested_id"]
+    VersionedTable(spark, layout.state("retry")).merge(failed.where("retry").drop("retry"), ids, resolved)
+    given_up = VersionedTable(spark, layout.state("given_up")).merge(failed.where(~F.col("retry")).drop("retry"), ids, resolved)
     log.info("catalogue fetch: %s ids given up after %d attempts", given_up, max_attempts)
     for r in resolved.groupBy("kind", "status").count().collect():
         log.info("catalogue fetch %s %s: %d", r["kind"], r["status"], r["count"])
-    return resolved.select("kind", "requested_id", "status", "returned_id", "name")
+    return resolved, docs
 
 
 def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,16 +162,21 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-def stage_catalogue(spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENTITIES, run_dates=None) -> dict[str, DataFrame]:
+def stage_catalogue(
+    spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENTITIES, run_dates=None, fetched: DataFrame | None = None, layout: Layout | None = None
+) -> dict[str, DataFrame]:
     """Flatten landed documents and chart lines into staged entity CSVs, one
     set per run date, replacing only the run dates present.  `run_dates`
-    limits the work to documents landed and charts dated on those dates."""
-    layout = Layout.of(spark, tables_dir)
+    limits the work to documents landed and charts dated on those dates;
+    `fetched` adds documents that a run has just landed."""
+    layout = layout or Layout.of(spark, tables_dir)
 
     def parsed(kind):
         docs = catalogue_docs(spark, tables_dir, (kind,))
         if run_dates is not None:
             docs = docs.where(F.col("run_date").isin([F.lit(d).cast("date") for d in run_dates]))
+        if fetched is not None:
+            docs = docs.unionByName(fetched.where(F.col("kind") == kind).select(*docs.columns))
         return parse_documents(docs)
 
     parts = {}
@@ -179,7 +193,7 @@ def stage_catalogue(spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENT
         parts["track_chart"] = rows.select(*TABLES["track_chart"].columns).withColumn("run_date", F.col("chart_date"))
     for name, df in parts.items():
         cols = [c for c in df.columns if c != "run_date"] + ["run_date"]
-        write_dated_csv(df.select(*cols), layout.staged(name), "run_date")
+        write_dated_csv(df.select(*cols), layout.staged(name), "run_date", complete=run_dates is None)
     return parts
 
 
@@ -199,19 +213,23 @@ def _pages_of(spark: SparkSession, tables_dir: str, track_ids: DataFrame | None)
     return latest_pages(pages)
 
 
+def _information_documents(info: DataFrame, run_date: Column) -> DataFrame:
+    payload = F.to_json(F.struct("listeners", F.coalesce(F.col("length").cast("string"), F.lit("")).alias("length"), "genres", "page_url", "introduction"))
+    return info.select(
+        F.concat(F.lit("raw/fansite/information/"), F.col("track_id"), F.lit(".json")).alias("object_key"),
+        run_date.alias("run_date"),
+        payload.alias("payload"),
+    )
+
+
 def scrape_info_documents(spark: SparkSession, tables_dir: str, track_ids: DataFrame | None = None) -> DataFrame:
     """One information document per track page, landed in the raw layer
     under raw/fansite/information/<track id>.json and the page's fetch date.
     `track_ids` limits the scrape to those tracks (a day's new tracks)."""
     layout = Layout.of(spark, tables_dir)
     info = page_ops.scrape_info_of(_pages_of(spark, tables_dir, track_ids)).checkpoint(eager=True)
-    payload = F.to_json(F.struct("listeners", F.coalesce(F.col("length").cast("string"), F.lit("")).alias("length"), "genres", "page_url", "introduction"))
-    docs = info.select(
-        F.concat(F.lit("raw/fansite/information/"), F.col("track_id"), F.lit(".json")).alias("object_key"),
-        F.to_date("fetched_at").alias("run_date"),
-        payload.alias("payload"),
-    )
-    write_dated_parquet(docs, layout.raw("information"), "run_date")
+    docs = _information_documents(info, F.to_date("fetched_at"))
+    VersionedTable(spark, layout.raw("information")).merge(docs, ["object_key", "run_date"])
     return info.drop("fetched_at")
 
 
@@ -230,7 +248,7 @@ def scrape_review_documents(spark: SparkSession, tables_dir: str, track_ids: Dat
         F.concat(F.lit("raw/fansite/reviews/"), F.col("track_id"), F.lit(".json")).alias("object_key"),
         F.to_json(F.create_map(F.col("track_id"), F.transform("reviews", lambda r: F.struct(r["review"].alias("review"), F.date_format(r["date"], "yyyy-MM-dd HH:mm").alias("date"), r["likes"].alias("likes"))))).alias("payload"),
     )
-    VersionedTable(spark, layout.raw("scraped_reviews")).write(docs)
+    VersionedTable(spark, layout.raw("scraped_reviews")).merge(docs, ["object_key"])
     upsert_reviews(spark, tables_dir, scraped)
     return scraped
 
@@ -238,7 +256,7 @@ def scrape_review_documents(spark: SparkSession, tables_dir: str, track_ids: Dat
 def upsert_reviews(spark: SparkSession, tables_dir: str, scraped: DataFrame) -> DataFrame:
     """Merge scraped review lists into the stored documents: a scraped
     track's whole list replaces the stored one, other tracks keep theirs,
-    nothing is appended.  The merged store is kept flat, one row per entry
+    nothing is appended.  Lists that earlier runs scraped count as stored.  The merged store is kept flat, one row per entry
     in list order, written as a new version and then switched to."""
     layout = Layout.of(spark, tables_dir)
     lists = review_lists(review_docs(spark, tables_dir))
@@ -259,11 +277,21 @@ def upsert_reviews(spark: SparkSession, tables_dir: str, scraped: DataFrame) ->
         F.date_format("date", "yyyy-MM-dd HH:mm").alias("date"),
         F.col("likes").cast("string").alias("likes"),
     )
+    store = VersionedTable(spark, layout.state("review_store"))
+    if store.current() is not None:
+        earlier = store.read().where("source = 'new'").drop("source")
+        scraped_before = earlier.select("track_id").distinct()
+        counts = earlier.groupBy("track_id").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
+        stored_counts = stored_counts.join(scraped_before, "track_id", "left_anti").unionByName(counts)
+        stored = stored.join(scraped_before, "track_id", "left_anti").withColumn("scraped", F.lit(False)).unionByName(earlier.withColumn("scraped", F.lit(True)))
+    else:
+        stored = stored.withColumn("scraped", F.lit(False))
     new_tracks = new_rows.select("track_id").distinct()
+    kept_source = F.when(F.col("scraped"), "new").otherwise("stored")
     merged = new_rows.withColumn("source", F.lit("new")).unionByName(
-        stored.join(new_tracks, "track_id", "left_anti").where(F.col("seq").isNotNull()).withColumn("source", F.lit("stored"))
+        stored.join(new_tracks, "track_id", "left_anti").where(F.col("seq").isNotNull()).withColumn("source", kept_source).drop("scraped")
     )
-    VersionedTable(spark, layout.state("review_store")).write(merged)
+    store.write(merged)
     new_counts = new_rows.groupBy("track_id").agg(F.count(F.lit(1)).cast("bigint").alias("reviews")).withColumn("source", F.lit("new"))
     kept = stored_counts.join(new_tracks, "track_id", "left_anti").withColumn("source", F.lit("stored"))
     return new_counts.unionByName(kept).select("track_id", "source", "reviews")
@@ -275,28 +303,33 @@ def upsert_review_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_reviews(spark, tables_dir, scraped)
 
 
-def stage_fansite(spark: SparkSession, tables_dir: str, entities=FANSITE_ENTITIES, run_dates=None) -> dict[str, DataFrame]:
+def stage_fansite(
+    spark: SparkSession, tables_dir: str, entities=FANSITE_ENTITIES, run_dates=None, scraped: DataFrame | None = None, layout: Layout | None = None
+) -> dict[str, DataFrame]:
     """Information and tag CSVs per run date (replacing only those dates),
     and one review CSV set per track holding its latest document's rows
     (replacing that track's earlier file).  `run_dates` limits the work to
-    documents landed on those dates."""
-    layout = Layout.of(spark, tables_dir)
+    documents landed on those dates; `scraped` adds information documents that
+    a run has just landed."""
+    layout = layout or Layout.of(spark, tables_dir)
     infos, docs = info_docs(spark, tables_dir), review_docs(spark, tables_dir)
     if run_dates is not None:
         wanted = [F.lit(d).cast("date") for d in run_dates]
         infos, docs = infos.where(F.col("run_date").isin(wanted)), docs.where(F.col("run_date").isin(wanted))
-    parsed = parse_info(infos)
+    if scraped is not None:
+        infos = infos.unionByName(scraped.select(*infos.columns))
+    parsed, complete = parse_info(infos), run_dates is None
     parts = {}
     if "information" in entities:
         parts["information"] = fan_ops.information_rows(parsed)
-        write_dated_csv(parts["information"].select(*TABLES["information"].columns, "run_date"), layout.staged("information"), "run_date")
+        write_dated_csv(parts["information"].select(*TABLES["information"].columns, "run_date"), layout.staged("information"), "run_date", complete)
     if "tags" in entities:
         parts["tags"] = fan_ops.tag_rows(parsed)
-        write_dated_csv(parts["tags"].select(*TABLES["tags"].columns, "run_date"), layout.staged("tags"), "run_date")
+        write_dated_csv(parts["tags"].select(*TABLES["tags"].columns, "run_date"), layout.staged("tags"), "run_date", complete)
     if "reviews" in entities:
         parts["reviews"] = fan_ops.review_rows(docs)
         latest = fan_ops.staged_review_rows(docs).select(*TABLES["reviews"].columns).withColumn("track", F.col("track_id"))
-        write_dated_csv(latest, layout.staged("reviews"), "track")
+        write_dated_csv(latest, layout.staged("reviews"), "track", complete)
     return parts
 
 
@@ -313,13 +346,13 @@ STAGING = {
 }
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str, stage: bool = True) -> DataFrame:
+def load_table(spark: SparkSession, tables_dir: str, name: str, stage: bool = True, layout: Layout | None = None) -> DataFrame:
     """Rebuild one warehouse table from every staged file: typed, rows
     failing a cast or NOT NULL rejected (kept with their reasons), exact
     duplicates removed, rows numbered; the new version is written before it
     replaces the old one."""
     spec = TABLES[name]
-    layout = Layout.of(spark, tables_dir)
+    layout = layout or Layout.of(spark, tables_dir)
     if stage:
         group, entity = STAGING[name]
         (stage_catalogue if group == "catalogue" else stage_fansite)(spark, tables_dir, (entity,))
@@ -428,13 +461,17 @@ def create_tables(spark: SparkSession, warehouse_dir: str, replace: bool = False
 def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """One business date end to end: the date's charts, the ids new that
     date and their catalogue documents, the documents landed that date, the
-    fan-site pages of the new tracks, and the eight warehouse tables.  Each
-    step touches only that date's data; staging replaces only the date's
-    partitions and tables are rebuilt from every staged date, so rerunning a
-    date changes nothing."""
+    fan-site pages of the new tracks, and the eight warehouse tables.
+
+    Documents fetched and pages scraped in this run reach the tables with those
+    that had landed.  Staging and tables are the refresh's own: staging replaces
+    only the date's partitions, reviews come from the merged store, and tables
+    are rebuilt from every staged date, so rerunning a date changes nothing."""
     if run_date is None:
         run_date = chart_ops.run_date_cursor(read_table(spark, tables_dir, "chart_lines")).first()["last_date"]
     day = str(run_date)
+    today = F.lit(day).cast("date")
+    own = Layout(f"{Layout.of(spark, tables_dir).root}/refresh")
     clock = [time.perf_counter()]
 
     def step(name):
@@ -444,21 +481,24 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFr
 
     chart_daily_ingest(spark, tables_dir, [day])
     step("chart ingest")
-    catalogue_fetch(spark, tables_dir, dates=[day])
+    _, fetched = fetch_documents(spark, tables_dir, dates=[day])
     step("catalogue fetch")
-    stage_catalogue(spark, tables_dir, run_dates=[day])
+    stage_catalogue(spark, tables_dir, run_dates=[day], fetched=fetched.withColumn("run_date", today), layout=own)
     step("catalogue staging")
     new_ids = fetch_ops.new_track_ids(spark, tables_dir).where(F.col("chart_date") == F.lit(day).cast("date"))
     new_ids = new_ids.checkpoint(eager=True)
-    scrape_info_documents(spark, tables_dir, new_ids)
+    info = _information_documents(scrape_info_documents(spark, tables_dir, new_ids), today)
     step("information pages")
     scrape_review_documents(spark, tables_dir, new_ids)
     step("review pages")
-    stage_fansite(spark, tables_dir, run_dates=[day])
+    stage_fansite(spark, tables_dir, ("information", "tags"), [day], info, own)
+    reviews = VersionedTable(spark, Layout.of(spark, tables_dir).state("review_store")).read()
+    reviews = reviews.select(*TABLES["reviews"].columns).distinct()
+    write_dated_csv(reviews.withColumn("store", F.lit("merged")), own.staged("reviews"), "store", complete=True)
     step("fan-site staging")
     out = []
     for name in TABLES:
-        table = load_table(spark, tables_dir, name, stage=False)
+        table = load_table(spark, tables_dir, name, stage=False, layout=own)
         out.append(table.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table"), "rows"))
         step(f"load {name}")
     result = out[0]

@@ -13,6 +13,8 @@ from chartloom.sources.staged import CSV_WRITE_OPTIONS
 
 log = logging.getLogger("chartloom")
 
+COMPLETE = "-complete"  # ends the names of versions that cover every partition
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -51,17 +53,19 @@ class PartitionVersions:
     (`root/v=<n>/<column>=<value>/`); readers see, for every partition
     value, the files of the newest committed version holding that value.  A
     rerun of a date therefore replaces exactly that date, and nothing is
-    deleted; old versions are left for retention jobs."""
+    deleted; old versions are left for retention jobs.  A complete write covers
+    every partition, so those without rows any more are empty from then on."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, partition_col: str, fmt: str = "parquet", options: dict | None = None) -> int:
-        path = f"{self.root}/v={time.time_ns():020d}"
+    def write(self, df: DataFrame, partition_col: str, fmt: str = "parquet", options: dict | None = None, complete: bool = False) -> int:
+        path = f"{self.root}/v={time.time_ns():020d}{COMPLETE if complete else ''}"
 
         def write(d):
-            d.write.mode("errorifexists").partitionBy(partition_col).options(**(options or {})).format(fmt).save(path)
+            # One task for each partition value, or several of a full size for a large one.
+            d.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).options(**(options or {})).format(fmt).save(path)
 
         return write_counted(df, path, write)
 
@@ -76,6 +80,8 @@ class PartitionVersions:
         ):
             if not fs.exists(version.suffix("/_SUCCESS")):
                 continue
+            if version.getName().endswith(COMPLETE):
+                newest.clear()
             for part in fs.listStatus(version):
                 name = part.getPath().getName()
                 if part.isDirectory() and "=" in name:
@@ -97,10 +103,10 @@ class PartitionVersions:
         return reader.load(paths).drop("v")
 
 
-def write_dated_csv(df: DataFrame, path: str, partition_col: str = "run_date") -> int:
+def write_dated_csv(df: DataFrame, path: str, partition_col: str = "run_date", complete: bool = False) -> int:
     """Staged CSV with a header per partition value; a rerun replaces only
-    the partitions present in `df`."""
-    return PartitionVersions(df.sparkSession, path).write(df, partition_col, "csv", CSV_WRITE_OPTIONS)
+    the partitions present in `df`, or all of them if the write is complete."""
+    return PartitionVersions(df.sparkSession, path).write(df, partition_col, "csv", CSV_WRITE_OPTIONS, complete)
 
 
 def write_dated_parquet(df: DataFrame, path: str, partition_col: str = "run_date") -> int:
@@ -138,7 +144,7 @@ class VersionedTable:
         path = f"{self.root}/v={time.time_ns():020d}"
 
         def write(d):
-            w = d.write.mode("errorifexists")
+            w = (d.hint("rebalance", *partition_by) if partition_by else d).write.mode("errorifexists")
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(path)
@@ -150,3 +156,11 @@ class VersionedTable:
         if cur is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(cur)
+
+    def merge(self, rows: DataFrame, keys: list[str], seen: DataFrame | None = None) -> int:
+        """Write a version that holds `rows` and, of the current one, the rows
+        whose keys are in neither `rows` nor `seen`."""
+        if self.current() is not None:
+            replaced = (rows if seen is None else seen).select(*keys).distinct()
+            rows = rows.unionByName(self.read().join(replaced, keys, "left_anti"))
+        return self.write(rows)

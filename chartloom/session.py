@@ -59,5 +59,8 @@ def work_dir(spark: SparkSession) -> str:
 
 def dataset_dir(spark: SparkSession, tables_dir: str) -> str:
     """Work folder of one set of raw tables, so two inputs never share outputs."""
-    token = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables_dir if "://" in tables_dir else os.path.abspath(tables_dir))
+    path = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    token = hashlib.sha1(path.toString().encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{token}"

@@ -64,8 +64,6 @@ def streaming_streams_by_region(spark: SparkSession, tables_dir: str, exclude_re
             in_batch = in_batch | F.col("chart_date").isNull()
         touched = landed.where(in_batch)
         facts = chart_facts(latest_normalized(touched))
-        if excluded:
-            facts = facts.where(~F.col("region").isin(excluded))
         daily = facts.groupBy("region", "chart_date").agg(
             F.sum("stream_count").cast("bigint").alias("streams"), F.count(F.lit(1)).cast("bigint").alias("lines")
         )
@@ -88,4 +86,5 @@ def streaming_streams_by_region(spark: SparkSession, tables_dir: str, exclude_re
     query.awaitTermination()
     if totals_state.current() is None:
         return spark.createDataFrame([], "region string, streams bigint, lines bigint")
-    return totals_state.read().select("region", "streams", "lines")
+    # The state holds every region, so each call may leave out others.
+    return totals_state.read().where(~F.col("region").isin(excluded)).select("region", "streams", "lines")

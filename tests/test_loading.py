@@ -1,5 +1,6 @@
 """Typed loads: validation, numbering, CSV staging round trips, reruns."""
 
+import os
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -134,3 +135,13 @@ def test_staged_scan_round_trips_the_flattened_rows(spark, sf01):
     assert sorted((r["track_id"], r["album_id"], r["name"], r["duration_ms"], r["run_date"]) for r in staged) == sorted(
         (text(r["track_id"]), text(r["album_id"]), text(r["name"]), text(r["duration_ms"]), r["run_date"]) for r in flat
     )
+
+
+def test_complete_staging_empties_partitions_and_writes_one_file_each(spark, scratch):
+    path, schema = scratch + "/c", "x string, run_date string"
+    rows = [(str(k), f"2024-03-0{1 + k % 2}") for k in range(400)]
+    write_dated_csv(spark.createDataFrame(rows, schema).repartition(8), path, complete=True)
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    assert len(files) == 2
+    write_dated_csv(spark.createDataFrame(rows[:1], schema), path, complete=True)
+    assert [r["x"] for r in scan_staged_csv(spark, path, ["x"]).collect()] == ["0"]
