@@ -12,6 +12,10 @@ share two values in some tree with a probability above 0.999998.  Candidates are
 confirmed on the full shingle sets, first those of a few trees, then those of
 all trees that would still join two components.
 
+A text's only link may hide behind neighbours that are almost similar enough.
+So components that a refused candidate still holds apart are compared exactly:
+two linked sets share one of their rarest shingles, early enough in both.
+
 Words are separated by white space, with A-Z in lower case.  Defined cases: a
 text of one to four words is one shingle; a null or empty text is linked with
 nothing; a document without doc_id is linked with nothing and stays; rows that
@@ -36,6 +40,7 @@ SHINGLE = 5
 TREES, DEPTH = 16, 8
 MIN_SHARED = 2
 FIRST_TREES = 3
+COUNT_SLOTS = 1 << 21
 _FACTORS = (random_keys(TREES * DEPTH, 11) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -156,6 +161,79 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return found.where(_linked("set_a", "set_b")).select("a", "b")
 
 
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    for batch in batches:
+        for held in batch.column("shingles"):
+            np.add.at(counts, _slot(np.frombuffer(held.as_buffer(), np.uint64)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """The rarest quarter of each set (node, root, shingles), without shingles of
+    one set only: shingle, node, root, size and how many of the set's shingles
+    are left from this one on.  How often shingles occur is counted in a table
+    of fixed size; it only orders them, so shared slots cost time, not links."""
+    found = sets.select("shingles").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_SLOTS, np.uint32)
+    counts[found["slot"].to_numpy()] = np.minimum(found["n"].to_numpy(), 2**32 - 1)
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picked, rows, left, sizes = [np.zeros(0, np.uint64)], [], [], []
+            for held in batch.column("shingles"):
+                hashes = np.frombuffer(held.as_buffer(), np.uint64)
+                seen = shared.value[_slot(hashes)]
+                first = np.lexsort((hashes, seen))[: len(hashes) // 4 + 1]
+                at = np.flatnonzero(seen[first] > 1)
+                picked.append(hashes[first[at]])
+                left.append(len(hashes) - at)
+                rows.append(len(at))
+                sizes.append(len(hashes))
+            row = np.repeat(np.arange(len(rows)), rows)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(picked).view(np.int64)),
+                    batch.column("node").take(pa.array(row)),
+                    batch.column("root").take(pa.array(row)),
+                    pa.array(np.array(sizes, np.int32)[row]),
+                    pa.array(np.concatenate([np.zeros(0, np.int64), *left]).astype(np.int32)),
+                ],
+                ["shingle", "node", "root", "size", "remaining"],
+            )
+
+    return sets.mapInArrow(rare, "shingle long, node long, root long, size int, remaining int")
+
+
+def pairs_across(rare: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that share a rare shingle and can
+    still be similar enough.  Sets of a shingle's largest component meet only
+    those of the others, never each other."""
+    roots = rare.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
+    shared = rare.join(roots.where("roots > 1").drop("roots"), "shingle")
+    x, y = shared.where("root <> main").alias("x"), shared.drop("main").alias("y")
+    able = "4 * least(x.size, y.size) >= 3 * greatest(x.size, y.size) AND 7L * least(x.remaining, y.remaining) >= 3L * (x.size + y.size)"
+    found = x.join(y, "shingle").where(f"x.root <> y.root AND (y.root = x.main OR x.node < y.node) AND {able}")
+    return found.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def links_across(pairs: DataFrame, groups: DataFrame, full: DataFrame, work: str) -> DataFrame:
+    """Links (a, b) between components that some pair of candidates still holds apart."""
+    nodes = full.select("node").join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    nodes = stored(nodes, f"{work}/nodes")
+    held = pairs.select("a", "b").distinct().join(nodes.toDF("a", "root_a"), "a").join(nodes.toDF("b", "root_b"), "b").where("root_a <> root_b")
+    roots = held.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct()
+    apart = stored(full.join(nodes.join(roots, "root", "left_semi"), "node"), f"{work}/apart")
+    rare = stored(rare_shingles(apart), f"{work}/rare")
+    return confirmed(stored(pairs_across(rare), f"{work}/pairs"), apart.select("node", "shingles"))
+
+
 def near_duplicates_of(docs: DataFrame, work: str) -> DataFrame:
     """Groups of documents (doc_id, text): doc_id, n_shingles, component_id (the
     smallest doc_id that links lead to) and kept."""
@@ -179,7 +257,9 @@ def near_duplicates_of(docs: DataFrame, work: str) -> DataFrame:
     # Rows that repeat a doc_id with other words tie their classes together.
     same = sets.groupBy("doc_id").agg(F.count_distinct("print1", "print2").alias("n")).where("n > 1").select("doc_id")
     ties = sets.join(same, "doc_id").join(classes.select("print1", "print2", "node"), ["print1", "print2"]).select("doc_id", "node")
-    groups = components(groups.union(more).union(ties), f"{work}/all-components")
+    groups = components(groups.union(more).union(ties), f"{work}/more-components")
+    last = stored(links_across(pairs, groups, full, f"{work}/across"), f"{work}/last-links")
+    groups = components(groups.union(last), f"{work}/all-components")
 
     root = classes.select("print1", "print2", "node").join(groups, "node", "left").select("print1", "print2", F.coalesce("root", "node").alias("root"))
     found = signed.drop("signature").join(root, ["print1", "print2"], "left")

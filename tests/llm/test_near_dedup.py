@@ -55,6 +55,23 @@ def test_brute_force(spark, scratch):
     assert sorted(map(tuple, near_duplicates_of(docs, scratch).collect())) == brute_force(rows)
 
 
+def test_link_behind_almost_similar_texts(spark, scratch):
+    """Light copies of a text, and heavily edited ones that are linked with few of them."""
+    pick = random.Random(4)
+    rows = []
+    for family in range(6):
+        base = [f"{family}w{k}" for k in range(200)]
+        for edits in [1] * 60 + [2] * 30 + [5, 6, 6, 7, 7, 8] * 4:
+            words = list(base)
+            for k in range(edits):
+                words[pick.randrange(200)] = f"x{len(rows)}y{k}"
+            rows.append(" ".join(words))
+    pick.shuffle(rows)
+    rows = list(enumerate(rows))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates_of(docs, scratch).collect())) == brute_force(rows)
+
+
 def test_tables(spark, sf001):
     rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     assert sorted(map(tuple, near_duplicates(spark, sf001).collect())) == brute_force(rows)
