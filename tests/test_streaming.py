@@ -52,3 +52,19 @@ def test_streaming_review_extract_equals_batch(spark, sf001, scratch):
     final = rows(streaming_review_extract(spark, scratch))
     assert final == rows(scraped_reviews(spark, sf001))
     assert rows(streaming_review_extract(spark, scratch)) == final
+
+
+def test_page_without_reviews_any_more(spark, sf001, scratch):
+    pages = pd.read_parquet(os.path.join(sf001, "fan_pages.parquet"))
+    shown = scraped_reviews(spark, sf001).select("track_id", "page").first()
+    of_page = (pages.kind == "reviews") & (pages.track_id == shown["track_id"]) & (pages.page == shown["page"])
+    first = pages[of_page].sort_values("fetched_at").tail(1)
+    folder = os.path.join(scratch, "fan_pages.parquet")
+    os.makedirs(folder)
+    first = first.assign(fetched_at=first.fetched_at.astype("datetime64[us]"))
+    first.to_parquet(os.path.join(folder, "part-0.parquet"), index=False)
+    assert streaming_review_extract(spark, scratch).count() > 0
+    # Made up for the test: the same page a day later, without any review.
+    later = first.assign(fetched_at=(first.fetched_at + pd.Timedelta(days=1)).astype("datetime64[us]"), html="<html><body></body></html>")
+    later.to_parquet(os.path.join(folder, "part-1.parquet"), index=False)
+    assert streaming_review_extract(spark, scratch).count() == 0
