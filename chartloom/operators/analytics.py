@@ -118,8 +118,8 @@ def genre_stream_share_of(facts: DataFrame, tags: DataFrame) -> DataFrame:
     per_tag = track_streams(facts).join(_tag_links(tags), "track_id").groupBy("tag").agg(
         F.sum("streams").cast("bigint").alias("streams")
     )
-    total = per_tag.agg(F.sum("streams").alias("t")).first()["t"]
-    share = F.try_divide(F.col("streams").cast("double"), F.lit(total).cast("double"))
+    total = per_tag.agg(F.sum("streams")).scalar()
+    share = F.try_divide(F.col("streams").cast("double"), total.cast("double"))
     return per_tag.select("tag", "streams", share.alias("share"))
 
 
