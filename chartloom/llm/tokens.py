@@ -20,6 +20,9 @@ from chartloom.llm.words import NOT_SPACE, split_words
 END_ID = 2
 KNOWN_WORDS = 1_500_000  # words kept per worker; beyond it only those of the current slice stay
 SLICE_BYTES = 1 << 20
+#: Marks such as <|endoftext|> count in lower case only.  These accents join some small letters
+#: but not their capitals (J\u030C), so lower-casing before the tokenizer composes gives other ids.
+CASE_MATTERS = "<\\||[\u0308\u030A\u030C\u0331\u0344]"
 
 
 def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -68,9 +71,8 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Slices of the column: its first row, the ids of its texts, each with
         the end id, and where each text's ids begin (one more than texts)."""
-        # Marks such as <|endoftext|> count in lower case only, so such texts keep their case here.
-        marked = pc.any(pc.match_substring(column, "<|")).as_py()
-        for part in split_words(column, NOT_SPACE, not marked, SLICE_BYTES):
+        keep_case = pc.any(pc.match_substring_regex(column, CASE_MATTERS)).as_py()
+        for part in split_words(column, NOT_SPACE, not keep_case, SLICE_BYTES):
             distinct, first, word = np.unique(part.hashes(), return_index=True, return_inverse=True)
             at, unknown = self._places(distinct)
             if unknown.any():

@@ -1,11 +1,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from chartloom.llm import packing, token_files
-from chartloom.llm.tokens import read_tokenizer
+from chartloom.llm.tokens import WordEncoder, read_tokenizer
 
 TEXTS = [(5, "Hello hello wor'ld, it's 3.14…"), (3, None), (9, "a b " * 20_000), (4, ""), (None, "x"), (3, "Ünï ﬁ <|endoftext|> <|ENDOFTEXT|>\x1cz")]
 
@@ -25,6 +26,13 @@ def docs(spark):
     return spark.createDataFrame([(d, t, "x") for d, t in TEXTS], "doc_id long, text string, ids string")
 
 
+@pytest.mark.parametrize("letter", ["H\u0331", "J\u030c", "T\u0308", "T\u0344", "W\u030a", "Y\u030a", "T\u031b\u0308"])
+def test_capitals_with_separate_accents(letter):
+    text = f"A {letter}ab x{letter}"
+    [(_, ids, _)] = WordEncoder(read_tokenizer()).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(read_tokenizer()).encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 2**32, 200_001, dtype=np.uint32)
     assert (token_files.from_planes(*token_files.to_planes(ids)) == ids).all()
