@@ -1,9 +1,11 @@
 """Secret scan with a random forest against false findings.
 
-A finding is a word that holds a run of 16 or more key characters with a digit
-among them.  The forest tells secrets from identifiers, card or order numbers by
-the finding's length, its changes between kinds of characters, how much of it
-dictionary words cover, the path it came from and the words around it.
+Every run of key characters in a text is a finding, whatever its length: a
+password can be a short word, and one word of minified JSON or of a URL can hold
+many values.  The forest tells secrets from plain words, identifiers, card or
+order numbers by the finding's length, its changes between kinds of characters,
+how much of it dictionary words cover, the path it came from and what stands
+around it.
 
 All of it is DataFrame functions and Spark ML.  Defined cases: null and empty
 texts have no findings; repeated rows are scanned each; a null path is an empty
@@ -14,26 +16,36 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RUN = r"(?=[A-Za-z_+/=\-]*[0-9])[A-Za-z0-9_+/=\-]{16,}"
+from chartloom.llm.frames import run_folder, stored
+
+RUN = r"[A-Za-z0-9_+/\-]+=*"  # = only ends a key; elsewhere it stands between a name and its value
 PATHS = 32
+NEAR = 64
 
 
 def findings(docs: DataFrame) -> DataFrame:
     """Candidates in documents (doc_id, path, text): doc_id, path, place (word of
-    the text, from 0), candidate and near (two words before it, one after)."""
-    held = docs.where(F.col("text").rlike(RUN)).select("doc_id", F.coalesce("path", F.lit("")).alias("path"), F.split("text", r"\s+").alias("words"))
+    the text, from 0), part (run of the word, from 0), candidate and near (two
+    runs or words before it, one after)."""
 
     def around(word: Column, place: Column) -> Column:
-        near = [F.when(place >= -k, F.get("words", place + k)) if k < 0 else F.get("words", place + k) for k in (-2, -1, 1)]
-        return F.struct(place.alias("place"), word.alias("word"), F.array_compact(F.array(*near)).alias("near"))
+        before = [F.when(place >= k, F.get("words", place - k)).alias(f"before{k}") for k in (1, 2)]
+        return F.struct(place.alias("place"), F.regexp_extract_all(word, F.lit(RUN), F.lit(0)).alias("runs"), *before, F.get("words", place + 1).alias("after"))
+
+    def part(run: Column, k: Column) -> Column:
+        second = F.when(k >= 2, F.get("runs", k - 2)).when(k == 1, F.col("before1")).otherwise(F.col("before2"))
+        first = F.when(k >= 1, F.get("runs", k - 1)).otherwise(F.col("before1"))
+        near = F.array_compact(F.array(second, first, F.coalesce(F.get("runs", k + 1), "after")))
+        return F.struct(k.alias("part"), run.alias("candidate"), near.alias("near"))
 
-    found = held.select("doc_id", "path", F.explode(F.filter(F.transform("words", around), lambda w: w["word"].rlike(RUN))).alias("w"))
-    return found.select("doc_id", "path", "w.place", F.regexp_extract("w.word", RUN, 0).alias("candidate"), "w.near")
+    words = docs.select("doc_id", F.coalesce("path", F.lit("")).alias("path"), F.split("text", r"\s+").alias("words"))
+    runs = words.select("doc_id", "path", F.inline(F.transform("words", around)))
+    return runs.select("doc_id", "path", "place", F.inline(F.transform("runs", part)))
 
 
 def common_words(docs: DataFrame, n: int = 2000) -> list[str]:
@@ -43,36 +55,39 @@ def common_words(docs: DataFrame, n: int = 2000) -> list[str]:
 
 
 def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
-    kinds = F.col("candidate")
-    for run, sign in (("[a-z]+", "a"), ("[A-Z]+", "A"), ("[0-9]+", "0"), ("[^a-zA-Z0-9]+", "-")):
-        kinds = F.regexp_replace(kinds, run, sign)
-    known = F.array(*map(F.lit, dictionary)) if dictionary else F.array().cast("array<string>")
-    runs = F.filter(F.regexp_extract_all(F.lower("candidate"), F.lit("[a-z]{3,}"), F.lit(0)), lambda w: F.array_contains(known, w))
+    kinds = F.regexp_count("candidate", F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"))
+    runs = F.filter(F.regexp_extract_all(F.lower("candidate"), F.lit("[a-z]{3,}"), F.lit(0)), lambda w: w.isin(dictionary))
+    near = F.transform("near", lambda w: F.pmod(F.xxhash64(F.lower(w)), F.lit(NEAR)).cast("string"))
     return found.select(
         "*",
         F.length("candidate").cast("double").alias("_length"),
-        (F.length(kinds) / F.length("candidate")).alias("_changes"),
+        (kinds / F.length("candidate")).alias("_changes"),
         (F.length(F.array_join(runs, "")) / F.length("candidate")).alias("_coverage"),
         F.pmod(F.xxhash64("path"), F.lit(PATHS)).cast("double").alias("_path"),
-        F.transform("near", lambda w: F.lower(w)).alias("_near"),
+        F.array_sort(F.array_distinct(near)).alias("_near"),
     )
 
 
 def confirm(found: DataFrame, labelled: DataFrame, dictionary: list[str]) -> DataFrame:
     """The findings with probability and is_secret, by a forest trained on
     labelled ones (the same columns and is_secret)."""
-    kinds = [r[0] for r in labelled.select(F.col("is_secret").cast("boolean")).distinct().collect() if r[0] is not None]
-    if len(kinds) < 2:
-        secret = kinds[0] if kinds else True
+    known = _features(labelled.where("is_secret IS NOT NULL").withColumn("_label", F.col("is_secret").cast("boolean").cast("double")), dictionary)
+    # Plain words repeat in like surroundings: findings with equal features are one row with their number as weight.
+    known = known.groupBy("_label", "_length", "_changes", "_coverage", "_path", "_near").agg(F.count("*").cast("double").alias("_times"))
+    known = stored(known, run_folder(found.sparkSession, "secrets"))
+    totals = {r["_label"]: r["n"] for r in known.groupBy("_label").agg(F.sum("_times").alias("n")).collect()}
+    if len(totals) < 2:
+        secret = 0.0 not in totals
         return found.select("*", F.lit(float(secret)).alias("probability"), F.lit(secret).alias("is_secret"))
+    # Secrets are rare among words; both kinds weigh the same in all, or the forest would reject everything.
+    known = known.withColumn("_weight", F.col("_times") * F.when(F.col("_label") > 0, totals[0.0] / totals[1.0]).otherwise(1.0))
     forest = Pipeline(
         stages=[
-            HashingTF(inputCol="_near", outputCol="_words", numFeatures=64, binary=True),
+            CountVectorizerModel.from_vocabulary([str(n) for n in range(NEAR)], "_near", "_words", binary=True),
             VectorAssembler(inputCols=["_length", "_changes", "_coverage", "_path", "_words"], outputCol="_features"),
-            RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=30, maxDepth=6, seed=7, probabilityCol="_chances"),
+            RandomForestClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight", numTrees=30, maxDepth=6, seed=7, probabilityCol="_chances"),
         ]
     )
-    known = _features(labelled.where("is_secret IS NOT NULL").withColumn("_label", F.col("is_secret").cast("double")), dictionary)
     judged = forest.fit(known).transform(_features(found, dictionary))
     chance = vector_to_array("_chances")[1]
     return judged.select(*found.columns, chance.alias("probability"), (chance >= 0.5).alias("is_secret"))

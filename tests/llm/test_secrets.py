@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 from chartloom.llm.secrets import common_words, confirm, findings
 
 
@@ -15,11 +17,28 @@ def test_held_out_findings(spark):
     rows += [(5000, None, None), (5001, "", "x"), (5002, "plainwordswithoutanydigits", None), (5003, "w " * 30_000 + made_up(7)[0][1], None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, path string")
     found = findings(docs).cache()
-    assert found.count() == 121 and found.where("doc_id = 5003").first()["place"] == 30_003
-    labelled = found.where("doc_id % 3 > 0").withColumn("is_secret", found["doc_id"] < 1000)
+    assert found.count() == 60 * 5 + 60 * 4 + 1 + 30_005
+    keys = found.where("length(candidate) >= 16 AND candidate RLIKE '[0-9]'")
+    assert keys.count() == 121 and keys.where("doc_id = 5003").first()["place"] == 30_003
+    labelled = found.where("doc_id % 3 > 0").withColumn("is_secret", F.expr("doc_id < 1000 AND length(candidate) = 40"))
     words = common_words(docs, 50)
     assert "the" in words
     judged = confirm(found, labelled, words).where("doc_id % 3 = 0 AND doc_id < 5000").collect()
-    assert judged and all(r["is_secret"] == (r["doc_id"] < 1000) for r in judged)
+    assert judged and all(r["is_secret"] == (r["doc_id"] < 1000 and len(r["candidate"]) == 40) for r in judged)
     assert confirm(found, labelled.where("is_secret"), words).where("NOT is_secret").count() == 0
     assert confirm(findings(docs.limit(0)), labelled.limit(0), []).count() == 0
+
+
+def test_every_value_of_a_word(spark):
+    # Passwords and keys are made up for the test.
+    text = 'log {"user":"bob","password":"hunter"} x.test/reports/2024/summary?key=Zm9vYmFyMTIzNDU2Nzg5MA==&pin=77 end'
+    found = findings(spark.createDataFrame([(1, text, "x")], "doc_id long, text string, path string")).orderBy("place", "part").collect()
+    assert [(r["place"], r["part"], r["candidate"]) for r in found] == [
+        (0, 0, "log"),
+        *[(1, n, w) for n, w in enumerate(["user", "bob", "password", "hunter"])],
+        *[(2, n, w) for n, w in enumerate(["x", "test/reports/2024/summary", "key=", "Zm9vYmFyMTIzNDU2Nzg5MA==", "pin=", "77"])],
+        (3, 0, "end"),
+    ]
+    near = {r["candidate"]: r["near"] for r in found}
+    assert near["hunter"] == ["bob", "password", "x.test/reports/2024/summary?key=Zm9vYmFyMTIzNDU2Nzg5MA==&pin=77"]
+    assert near["bob"] == ["log", "user", "password"]
