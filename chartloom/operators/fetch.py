@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chartloom.functions import id_from_uri
 from chartloom.operators.loading import number_rows
 from chartloom.operators.charts import LATEST_CHART_LINES_CTE
+from chartloom.sources.answers import AnswerFiles
 from chartloom.sources.api import API_ITEMS_CTE, ENTITY_OF_KIND, api_responses, latest_answers, unpack_items
 from chartloom.sources.charts import latest_chart_lines, with_path_parts
 from chartloom.sources.objects import LANDED_KEYS_CTE, landed_keys_of, object_keys
@@ -78,12 +79,24 @@ def route_error_items_of(responses: DataFrame) -> DataFrame:
         F.col("status").alias("reason"),
         F.when(F.col("status") == "error", F.col("doc.error.status")).cast("int").alias("error_status"),
     )
-    attempts = (
-        responses.select("kind", F.explode(F.split("requested_ids", ",")).alias("requested_id"))
-        .groupBy("kind", "requested_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("attempts"))
-    )
-    return failed.join(attempts, ["kind", "requested_id"], "left")
+    return failed.join(request_counts(responses), ["kind", "requested_id"], "left")
+
+
+def request_counts(responses: DataFrame) -> DataFrame:
+    """Number of requests, answered or not, that named each id."""
+    named = responses.select("kind", F.explode(F.split("requested_ids", ",")).alias("requested_id"))
+    return named.groupBy("kind", "requested_id").agg(F.count(F.lit(1)).cast("bigint").alias("attempts"))
+
+
+def request_batches(wanted: DataFrame, k: int = 3, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Requests for wanted ids (kind, requested_id) of every kind: kind, shard, batch,
+    ids and n_ids, at most `batch_size` ids each."""
+    parts = []
+    for entity, kind in PLURAL.items():
+        ids = wanted.where(F.col("kind") == entity).select(F.col("requested_id").alias("track_id"))
+        shards, size = shard_rows_of(ids, k)
+        parts.append(batch_ids_of(shards, size, batch_size).select(F.lit(kind).alias("kind"), "*"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def _track_refs(items: DataFrame) -> DataFrame:
@@ -117,23 +130,26 @@ def _resolve(wanted: DataFrame, answers: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def catalogue_fetch_of(lines: DataFrame, objects: DataFrame, responses: DataFrame) -> DataFrame:
-    """Resolution of every wanted id: tracks first, then the albums and
-    artists those tracks reference, each by its latest answered response.
-    Carries the payload and run date of ok items for landing."""
-    landed = landed_keys_of(objects)
-    answers = latest_answers(unpack_items(responses))
-    tracks = _resolve(wanted_track_ids(lines, landed).withColumnRenamed("track_id", "requested_id"), answers, "track")
+def referenced_by(tracks: DataFrame, landed: DataFrame) -> DataFrame:
+    """Albums and artists (kind, requested_id) that resolved tracks name, minus landed ones."""
     ok = tracks.where(F.col("status") == "ok")
     refs = ok.select(F.lit("album").alias("kind"), F.col("_album").alias("id")).unionByName(
         ok.select(F.lit("artist").alias("kind"), F.explode("_artists").alias("id"))
     )
     refs = refs.where(F.col("id").isNotNull()).distinct().join(landed.select("kind", "id"), ["kind", "id"], "left_anti")
-    parts = [tracks]
+    return refs.withColumnRenamed("id", "requested_id")
+
+
+def resolve_wanted(wanted: DataFrame, landed: DataFrame, ask: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Resolution of the wanted tracks (track_id), then of the albums and artists they
+    reference.  `ask` gives the answers to wanted ids (kind, requested_id).  Carries
+    the payload and run date of ok items for landing."""
+    ids = wanted.select(F.lit("track").alias("kind"), F.col("track_id").alias("requested_id"))
+    tracks = _resolve(ids.drop("kind"), ask(ids), "track")
+    refs = referenced_by(tracks, landed)
+    answers, out = ask(refs), tracks
     for entity in ("album", "artist"):
-        wanted = refs.where(F.col("kind") == entity).select(F.col("id").alias("requested_id"))
-        parts.append(_resolve(wanted, answers, entity))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        out = out.unionByName(_resolve(refs.where(F.col("kind") == entity).drop("kind"), answers, entity))
     return out.drop("_album", "_artists")
 
 
@@ -145,32 +161,41 @@ def land_raw_of(responses: DataFrame) -> DataFrame:
     return answers.select(key.alias("object_key"), F.to_date("requested_at").alias("run_date"), F.col("item").alias("payload"))
 
 
-def enrich_batches(batches: DataFrame, fetch: Callable[[str, list[str]], list], partitions: int | None = None, max_attempts: int = 3) -> DataFrame:
+def enrich_batches(
+    batches: DataFrame, fetch: Callable[[str, list[str]], list], partitions: int | None = None, max_attempts: int = 3, answers: str | None = None
+) -> DataFrame:
     """Resolve request batches with a caller-supplied `fetch(kind, ids)` that
     returns one JSON item text (or None) per id, in order.  Runs inside
     Arrow-batched tasks; an answer of another length counts as failed, and a
-    batch that keeps failing after `max_attempts`
-    yields null items, which the retry routing picks up.  Spark may repeat a
-    task, so `fetch` must be idempotent and its output should be written
-    once before use."""
+    batch that keeps failing after `max_attempts` yields null items, which the
+    retry routing picks up.  With a folder `answers` on shared storage, each
+    answer is kept there as soon as it comes, and a repeated task or run reads it
+    instead of asking again; without one, `fetch` must bear repeated requests."""
     import pandas as pd
 
+    kept = AnswerFiles(answers) if answers else None
+
+    def answer(kind, ids):
+        items = kept.get(kind, ids) if kept else None
+        for _ in range(max_attempts if items is None else 0):
+            try:
+                items = fetch(kind, ids)
+                if len(items) != len(ids):
+                    raise ValueError(f"{len(items)} items for {len(ids)} ids")
+            except Exception:
+                items = None
+                continue
+            if kept:
+                kept.put(kind, ids, items)
+            break
+        return [None] * len(ids) if items is None else items
+
     def run(frames):
         for pdf in frames:
             out = []
             for kind, ids in zip(pdf["kind"], pdf["ids"]):
                 id_list = ids.split(",") if ids else []
-                items = None
-                for _ in range(max_attempts):
-                    try:
-                        items = fetch(kind, id_list)
-                        if len(items) != len(id_list):
-                            raise ValueError(f"{len(items)} items for {len(id_list)} ids")
-                        break
-                    except Exception:
-                        items = None
-                items = items if items is not None else [None] * len(id_list)
-                out.extend((kind, i, rid, item) for i, (rid, item) in enumerate(zip(id_list, items), start=1))
+                out.extend((kind, i, rid, item) for i, (rid, item) in enumerate(zip(id_list, answer(kind, id_list)), start=1))
             yield pd.DataFrame(out, columns=["kind", "pos", "requested_id", "item"])
 
     src = batches.repartition(partitions) if partitions else batches

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartloom.functions import chart_date_from_path
 from chartloom.operators import catalogue as cat_ops
 from chartloom.operators.catalogue import ACCEPTED_CATALOGUE_CTE, CATALOGUE_ROWS_CTE
 from chartloom.operators.charts import CHART_FACTS_CTE, CHART_ROWS_CTE
@@ -26,8 +27,8 @@ from chartloom.operators import fetch as fetch_ops
 from chartloom.operators import pages as page_ops
 from chartloom.operators.loading import TABLES, build_table
 from chartloom.plans.layout import Layout
-from chartloom.plans.sinks import VersionedTable, observed_rows, write_dated_csv, write_dated_parquet
-from chartloom.sources.api import api_responses
+from chartloom.plans.sinks import RunTable, VersionedTable, observed_rows, write_dated_csv, write_dated_parquet
+from chartloom.sources.api import api_responses, latest_answers, unpack_items, with_status
 from chartloom.sources.catalogue import catalogue_docs, parse_documents
 from chartloom.sources.fansite import info_docs, latest_pages, parse_info, review_docs, review_lists
 from chartloom.sources.objects import landed_keys_of, object_keys
@@ -103,54 +104,78 @@ def stored_run_date(spark: SparkSession, tables_dir: str):
 # ---------------------------------------------------------------- catalogue
 
 
-def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3, dates=None, max_attempts: int = 3) -> DataFrame:
+def catalogue_fetch(spark: SparkSession, tables_dir: str, k: int = 3, dates=None, max_attempts: int = 3, fetch=None) -> DataFrame:
     """Resolve never-landed ids and land their documents; see `fetch_documents`."""
-    resolved, _ = fetch_documents(spark, tables_dir, k, dates, max_attempts)
+    resolved, _ = fetch_documents(spark, tables_dir, k, dates, max_attempts, fetch)
     return resolved.select("kind", "requested_id", "status", "returned_id", "name")
 
 
-def fetch_documents(spark: SparkSession, tables_dir: str, k: int = 3, dates=None, max_attempts: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Resolve never-landed ids from the recorded batch responses: plan the
-    request batches (at most 20 ids), land each ok document under its
-    requested id and run date, route error and null items to the retry
-    table while they have had fewer than `max_attempts` requests (the rest
-    to a given-up table), and log counts of new ids and failures.  What
-    earlier runs landed or noted for other ids stays.  Returns the resolved ids
-    and the landed documents."""
+def fetch_documents(
+    spark: SparkSession, tables_dir: str, k: int = 3, dates=None, max_attempts: int = 3, fetch=None, landed: DataFrame | None = None, cycle=None
+) -> tuple[DataFrame, DataFrame]:
+    """Resolve ids never landed: tracks of the chart lines, then the albums and artists
+    those name.  Requests name at most 20 ids of one kind.
+
+    Answers come from the recorded responses, or from `fetch(kind, ids)`, a caller's
+    function that returns a JSON text or None for each id.  Its answers are kept as
+    they come, so a run of the same `cycle` (a date; by default the latest chart date)
+    asks nothing twice; ids that failed in `max_attempts` earlier cycles are not asked
+    for again.  Each ok document is landed under its requested id and run date, and
+    every outcome is noted; see `retry_ids`.  A run only adds its own rows.  Returns the
+    resolved ids and the landed documents."""
     layout = Layout.of(spark, tables_dir)
     lines = chart_lines_for(spark, tables_dir, dates)
-    objects = object_keys(spark, tables_dir)
-    responses = api_responses(spark, tables_dir)
-    shards, size = fetch_ops.shard_rows_of(fetch_ops.wanted_track_ids(lines, landed_keys_of(objects)), k)
-    batches = fetch_ops.batch_ids_of(shards, size)
-    VersionedTable(spark, layout.state("track_requests")).write(batches)
-    resolved = fetch_ops.catalogue_fetch_of(lines, objects, responses).checkpoint(eager=True)
+    landed = landed_keys_of(object_keys(spark, tables_dir)) if landed is None else landed
+    wanted = fetch_ops.wanted_track_ids(lines, landed)
+    ids, outcomes, requests = ["kind", "requested_id"], RunTable(spark, layout.state("outcomes")), RunTable(spark, layout.state("requests"))
+    if cycle is None:
+        cycle = max(map(str, dates)) if dates else chart_ops.run_date_cursor(lines).first()["last_date"]
+    day = F.lit(None if cycle is None else str(cycle)).cast("date")
+    if fetch is None:
+        responses = api_responses(spark, tables_dir)
+        answers = latest_answers(unpack_items(responses))
+        resolved = fetch_ops.resolve_wanted(wanted, landed, lambda _: answers).checkpoint(eager=True)
+        requests.append(fetch_ops.request_batches(resolved, k).withColumn("cycle", day))
+        attempts = fetch_ops.request_counts(responses).withColumn("kind", F.regexp_replace("kind", "s$", ""))
+    else:
+        past = outcomes.history().where((F.col("cycle") < day) & (F.col("status") != "ok")) if outcomes.present() else None
+        tried = None if past is None else past.groupBy(*ids).agg(F.count_distinct("cycle").alias("attempts"))
+
+        def ask(asked: DataFrame) -> DataFrame:
+            if tried is not None:
+                asked = asked.join(tried.where(F.col("attempts") >= max_attempts), ids, "left_anti")
+            batches = fetch_ops.request_batches(asked, k).withColumn("cycle", day).checkpoint(eager=True)
+            requests.append(batches)
+            items = fetch_ops.enrich_batches(batches, fetch, answers=f"{layout.raw('answers')}/{cycle}").checkpoint(eager=True)
+            return with_status(items.withColumn("requested_at", day.cast("timestamp_ntz")))
+
+        resolved = fetch_ops.resolve_wanted(wanted, landed, ask).checkpoint(eager=True)
+        attempts = resolved.select(*ids, F.lit(1).cast("bigint").alias("attempts"))
+        if tried is not None:
+            attempts = attempts.unionByName(tried).groupBy(*ids).agg(F.sum("attempts").alias("attempts"))
     docs = resolved.where(F.col("status") == "ok").select(
         F.concat(F.lit("raw/catalogue/"), F.col("kind"), F.lit("s/"), F.col("requested_id"), F.lit(".json")).alias("object_key"),
         "kind",
         "run_date",
         "payload",
     )
-    VersionedTable(spark, layout.raw("catalogue_fetched")).merge(docs, ["object_key", "run_date"])
-    oversized = responses.where(F.size(F.split("requested_ids", ",")) > fetch_ops.BATCH_SIZE).count()
-    if oversized:
-        log.warning("catalogue fetch: %d recorded requests name more than %d ids", oversized, fetch_ops.BATCH_SIZE)
-    attempts = fetch_ops.route_error_items_of(responses).select(
-        F.regexp_replace("kind", "s$", "").alias("kind"), "requested_id", "attempts"
-    )
-    failed = resolved.where(F.col("status").isin("error", "null")).select("kind", "requested_id", "status", "error_status")
-    failed = failed.join(attempts, ["kind", "requested_id"], "left").withColumn(
-        "retry", F.coalesce(F.col("attempts"), F.lit(0)) < F.lit(max_attempts)
-    )
-    ids = ["kind", "requested_id"]
-    VersionedTable(spark, layout.state("retry")).merge(failed.where("retry").drop("retry"), ids, resolved)
-    given_up = VersionedTable(spark, layout.state("given_up")).merge(failed.where(~F.col("retry")).drop("retry"), ids, resolved)
-    log.info("catalogue fetch: %s ids given up after %d attempts", given_up, max_attempts)
+    RunTable(spark, layout.raw("catalogue_fetched")).append(docs.withColumn("cycle", day))
+    noted = resolved.select(*ids, "status", "error_status").join(attempts, ids, "left")
+    outcomes.append(noted.withColumns({"attempts": F.coalesce("attempts", F.lit(0)), "cycle": day}))
     for r in resolved.groupBy("kind", "status").count().collect():
         log.info("catalogue fetch %s %s: %d", r["kind"], r["status"], r["count"])
     return resolved, docs
 
 
+def retry_ids(spark: SparkSession, tables_dir: str, max_attempts: int = 3) -> DataFrame:
+    """Ids whose last answer was an error or a null item: kind, requested_id, status,
+    error_status, attempts, and whether they are to be asked for again (retry) or
+    have had `max_attempts` requests."""
+    latest = RunTable(spark, Layout.of(spark, tables_dir).state("outcomes")).read(["kind", "requested_id"])
+    failed = latest.where(F.col("status").isin("error", "null")).drop("cycle")
+    return failed.withColumn("retry", F.col("attempts") < max_attempts)
+
+
 def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the documents of newly fetched ids unchanged, keyed by
     requested id and run date; a rerun of a date replaces only that date."""
@@ -163,12 +188,14 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_catalogue(
-    spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENTITIES, run_dates=None, fetched: DataFrame | None = None, layout: Layout | None = None
+    spark: SparkSession, tables_dir: str, entities=CATALOGUE_ENTITIES, run_dates=None, fetched: DataFrame | None = None, layout: Layout | None = None, chart_dates=None
 ) -> dict[str, DataFrame]:
     """Flatten landed documents and chart lines into staged entity CSVs, one
     set per run date, replacing only the run dates present.  `run_dates`
-    limits the work to documents landed and charts dated on those dates;
-    `fetched` adds documents that a run has just landed."""
+    limits the work to documents landed on those dates, `chart_dates` to charts of
+    those dates (by default the same); `fetched` adds documents that a run has just
+    landed."""
+    chart_dates = run_dates if chart_dates is None else chart_dates
     layout = layout or Layout.of(spark, tables_dir)
 
     def parsed(kind):
@@ -189,11 +216,11 @@ def stage_catalogue(
     if "track_artist" in entities:
         parts["track_artist"] = cat_ops.bridge_of(parsed("track")).select("run_date", *TABLES["track_artist"].columns)
     if "track_chart" in entities:
-        rows = chart_ops.normalize_chart(chart_lines_for(spark, tables_dir, run_dates))
+        rows = chart_ops.normalize_chart(chart_lines_for(spark, tables_dir, chart_dates))
         parts["track_chart"] = rows.select(*TABLES["track_chart"].columns).withColumn("run_date", F.col("chart_date"))
     for name, df in parts.items():
         cols = [c for c in df.columns if c != "run_date"] + ["run_date"]
-        write_dated_csv(df.select(*cols), layout.staged(name), "run_date", complete=run_dates is None)
+        write_dated_csv(df.select(*cols), layout.staged(name), "run_date", complete=(chart_dates if name == "track_chart" else run_dates) is None)
     return parts
 
 
@@ -229,7 +256,7 @@ def scrape_info_documents(spark: SparkSession, tables_dir: str, track_ids: DataF
     layout = Layout.of(spark, tables_dir)
     info = page_ops.scrape_info_of(_pages_of(spark, tables_dir, track_ids)).checkpoint(eager=True)
     docs = _information_documents(info, F.to_date("fetched_at"))
-    VersionedTable(spark, layout.raw("information")).merge(docs, ["object_key", "run_date"])
+    RunTable(spark, layout.raw("information")).append(docs)
     return info.drop("fetched_at")
 
 
@@ -248,28 +275,43 @@ def scrape_review_documents(spark: SparkSession, tables_dir: str, track_ids: Dat
         F.concat(F.lit("raw/fansite/reviews/"), F.col("track_id"), F.lit(".json")).alias("object_key"),
         F.to_json(F.create_map(F.col("track_id"), F.transform("reviews", lambda r: F.struct(r["review"].alias("review"), F.date_format(r["date"], "yyyy-MM-dd HH:mm").alias("date"), r["likes"].alias("likes"))))).alias("payload"),
     )
-    VersionedTable(spark, layout.raw("scraped_reviews")).merge(docs, ["object_key"])
+    RunTable(spark, layout.raw("scraped_reviews")).append(docs)
     upsert_reviews(spark, tables_dir, scraped)
     return scraped
 
 
-def upsert_reviews(spark: SparkSession, tables_dir: str, scraped: DataFrame) -> DataFrame:
-    """Merge scraped review lists into the stored documents: a scraped
-    track's whole list replaces the stored one, other tracks keep theirs,
-    nothing is appended.  Lists that earlier runs scraped count as stored.  The merged store is kept flat, one row per entry
-    in list order, written as a new version and then switched to."""
-    layout = Layout.of(spark, tables_dir)
+def _stored_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest landed review list of each track (track_id, reviews)."""
     lists = review_lists(review_docs(spark, tables_dir))
     latest = lists.groupBy("track_id").agg(F.max("run_date").alias("run_date"))
-    stored_docs = lists.join(latest, ["track_id", "run_date"], "left_semi").dropDuplicates(["track_id", "run_date"])
-    stored = stored_docs.select("track_id", F.posexplode_outer("reviews").alias("p", "r")).select(
-        "track_id",
-        F.col("p").cast("bigint").alias("seq"),
-        F.col("r.review").alias("review"),
-        F.col("r.date").alias("date"),
-        F.col("r.likes").alias("likes"),
+    return lists.join(latest, ["track_id", "run_date"], "left_semi").dropDuplicates(["track_id", "run_date"])
+
+
+def review_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every track's current reviews, one row per entry in list order (seq): the list
+    scraped last, or the landed one of tracks never scraped."""
+    stored = _stored_lists(spark, tables_dir).select("track_id", F.posexplode("reviews").alias("p", "r")).select(
+        "track_id", F.col("p").cast("bigint").alias("seq"), F.col("r.review").alias("review"), F.col("r.date").alias("date"), F.col("r.likes").alias("likes")
     )
-    stored_counts = stored_docs.select("track_id", F.coalesce(F.size("reviews"), F.lit(0)).cast("bigint").alias("reviews"))
+    table = RunTable(spark, Layout.of(spark, tables_dir).state("scraped_lists"))
+    if not table.present():
+        return stored
+    scraped = table.read(["track_id"])
+    return scraped.unionByName(stored.join(scraped.select("track_id").distinct(), "track_id", "left_anti"))
+
+
+def upsert_reviews(spark: SparkSession, tables_dir: str, scraped: DataFrame) -> DataFrame:
+    """Put scraped review lists in the place of the stored ones: a scraped track's
+    whole list replaces the stored one, other tracks keep theirs.  Lists that earlier
+    runs scraped count as stored.  Only the scraped lists are written; `review_store`
+    reads the latest list of each track."""
+    table = RunTable(spark, Layout.of(spark, tables_dir).state("scraped_lists"))
+    counts = _stored_lists(spark, tables_dir).select("track_id", F.coalesce(F.size("reviews"), F.lit(0)).cast("bigint").alias("reviews"))
+    counted = F.count(F.lit(1)).cast("bigint").alias("reviews")
+    if table.present():
+        # Rows of this run must not count as earlier ones when the result is read.
+        earlier = table.read(["track_id"]).groupBy("track_id").agg(counted).checkpoint(eager=True)
+        counts = counts.join(earlier, "track_id", "left_anti").unionByName(earlier)
     new_rows = scraped.select(
         "track_id",
         (F.col("page").cast("bigint") * F.lit(1 << 20) + F.col("pos")).alias("seq"),
@@ -277,23 +319,9 @@ def upsert_reviews(spark: SparkSession, tables_dir: str, scraped: DataFrame) ->
         F.date_format("date", "yyyy-MM-dd HH:mm").alias("date"),
         F.col("likes").cast("string").alias("likes"),
     )
-    store = VersionedTable(spark, layout.state("review_store"))
-    if store.current() is not None:
-        earlier = store.read().where("source = 'new'").drop("source")
-        scraped_before = earlier.select("track_id").distinct()
-        counts = earlier.groupBy("track_id").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
-        stored_counts = stored_counts.join(scraped_before, "track_id", "left_anti").unionByName(counts)
-        stored = stored.join(scraped_before, "track_id", "left_anti").withColumn("scraped", F.lit(False)).unionByName(earlier.withColumn("scraped", F.lit(True)))
-    else:
-        stored = stored.withColumn("scraped", F.lit(False))
-    new_tracks = new_rows.select("track_id").distinct()
-    kept_source = F.when(F.col("scraped"), "new").otherwise("stored")
-    merged = new_rows.withColumn("source", F.lit("new")).unionByName(
-        stored.join(new_tracks, "track_id", "left_anti").where(F.col("seq").isNotNull()).withColumn("source", kept_source).drop("scraped")
-    )
-    store.write(merged)
-    new_counts = new_rows.groupBy("track_id").agg(F.count(F.lit(1)).cast("bigint").alias("reviews")).withColumn("source", F.lit("new"))
-    kept = stored_counts.join(new_tracks, "track_id", "left_anti").withColumn("source", F.lit("stored"))
+    table.append(new_rows)
+    new_counts = new_rows.groupBy("track_id").agg(counted).withColumn("source", F.lit("new"))
+    kept = counts.join(new_counts, "track_id", "left_anti").withColumn("source", F.lit("stored"))
     return new_counts.unionByName(kept).select("track_id", "source", "reviews")
 
 
@@ -458,20 +486,31 @@ def create_tables(spark: SparkSession, warehouse_dir: str, replace: bool = False
 # ---------------------------------------------------------------- end to end
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """One business date end to end: the date's charts, the ids new that
-    date and their catalogue documents, the documents landed that date, the
-    fan-site pages of the new tracks, and the eight warehouse tables.
+def _next_refresh(spark: SparkSession, tables_dir: str, cursor: VersionedTable):
+    """The stored next date, or at first the earliest chart date."""
+    if cursor.current() is not None:
+        return cursor.read().first()["next_date"]
+    return read_table(spark, tables_dir, "chart_lines").agg(F.min(chart_date_from_path("file_path"))).first()[0]
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None, fetch=None) -> DataFrame:
+    """One business date end to end: the date's charts, the ids new that date and
+    their catalogue documents, the fan-site pages of the new tracks, and the eight
+    warehouse tables.  Without a date, the one after the last refreshed comes next, at
+    first the earliest chart date.
 
-    Documents fetched and pages scraped in this run reach the tables with those
-    that had landed.  Staging and tables are the refresh's own: staging replaces
-    only the date's partitions, reviews come from the merged store, and tables
-    are rebuilt from every staged date, so rerunning a date changes nothing."""
-    if run_date is None:
-        run_date = chart_ops.run_date_cursor(read_table(spark, tables_dir, "chart_lines")).first()["last_date"]
+    The first refresh stages every landed document, later ones only those of their
+    date, each with the documents fetched and pages scraped in the run.  What an
+    earlier refresh fetched is not requested again.  Staging and tables are the
+    refresh's own: staging replaces only the date's partitions, reviews come from the
+    review store, and tables are rebuilt from every staged date, so rerunning a date
+    changes nothing."""
+    own = Layout(f"{Layout.of(spark, tables_dir).root}/refresh")
+    cursor = VersionedTable(spark, own.state("next_date"))
+    run_date = _next_refresh(spark, tables_dir, cursor) if run_date is None else run_date
     day = str(run_date)
     today = F.lit(day).cast("date")
-    own = Layout(f"{Layout.of(spark, tables_dir).root}/refresh")
+    landed_dates = None if cursor.current() is None else [day]
     clock = [time.perf_counter()]
 
     def step(name):
@@ -481,19 +520,23 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFr
 
     chart_daily_ingest(spark, tables_dir, [day])
     step("chart ingest")
-    _, fetched = fetch_documents(spark, tables_dir, dates=[day])
+    bucket = landed_keys_of(object_keys(spark, tables_dir))
+    landed, fetched_before = bucket, RunTable(spark, own.state("fetched"))
+    if fetched_before.present():
+        earlier = fetched_before.history().where(F.col("day") < today)
+        landed = landed.select("kind", "id").unionByName(earlier.select("kind", "id"))
+    _, fetched = fetch_documents(spark, tables_dir, dates=[day], fetch=fetch, landed=landed, cycle=day)
+    fetched_before.append(fetched.select("kind", F.regexp_extract("object_key", r"([^/]+)\.json$", 1).alias("id"), today.alias("day")))
     step("catalogue fetch")
-    stage_catalogue(spark, tables_dir, run_dates=[day], fetched=fetched.withColumn("run_date", today), layout=own)
+    stage_catalogue(spark, tables_dir, run_dates=landed_dates, fetched=fetched.withColumn("run_date", today), layout=own, chart_dates=[day])
     step("catalogue staging")
-    new_ids = fetch_ops.new_track_ids(spark, tables_dir).where(F.col("chart_date") == F.lit(day).cast("date"))
-    new_ids = new_ids.checkpoint(eager=True)
+    new_ids = fetch_ops.new_track_ids_of(chart_lines_for(spark, tables_dir, [day]), bucket).checkpoint(eager=True)
     info = _information_documents(scrape_info_documents(spark, tables_dir, new_ids), today)
     step("information pages")
     scrape_review_documents(spark, tables_dir, new_ids)
     step("review pages")
-    stage_fansite(spark, tables_dir, ("information", "tags"), [day], info, own)
-    reviews = VersionedTable(spark, Layout.of(spark, tables_dir).state("review_store")).read()
-    reviews = reviews.select(*TABLES["reviews"].columns).distinct()
+    stage_fansite(spark, tables_dir, ("information", "tags"), landed_dates, info, own)
+    reviews = review_store(spark, tables_dir).select(*TABLES["reviews"].columns).distinct()
     write_dated_csv(reviews.withColumn("store", F.lit("merged")), own.staged("reviews"), "store", complete=True)
     step("fan-site staging")
     out = []
@@ -501,10 +544,13 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFr
         table = load_table(spark, tables_dir, name, stage=False, layout=own)
         out.append(table.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table"), "rows"))
         step(f"load {name}")
+    stored = _next_refresh(spark, tables_dir, cursor) if cursor.current() is not None else None
+    if stored is None or str(stored) <= day:
+        cursor.write(spark.range(1).select(F.date_add(today, 1).alias("next_date")))
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)
-    return result.withColumn("run_date", F.lit(run_date).cast("date"))
+    return result.withColumn("run_date", today)
 
 
 # Reference SQL (DuckDB, raw tables as views under their names).

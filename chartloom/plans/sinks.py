@@ -1,5 +1,5 @@
-"""Writers: dated and keyed CSV staging with per-partition replacement,
-raw landing, and versioned tables that switch only once fully written."""
+"""Writers: dated CSV staging with per-partition replacement, raw landing, tables
+appended run by run, and versioned tables that switch only once fully written."""
 
 from __future__ import annotations
 
@@ -157,10 +157,28 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(cur)
 
-    def merge(self, rows: DataFrame, keys: list[str], seen: DataFrame | None = None) -> int:
-        """Write a version that holds `rows` and, of the current one, the rows
-        whose keys are in neither `rows` nor `seen`."""
-        if self.current() is not None:
-            replaced = (rows if seen is None else seen).select(*keys).distinct()
-            rows = rows.unionByName(self.read().join(replaced, keys, "left_anti"))
-        return self.write(rows)
+
+class RunTable:
+    """Rows appended run by run: a run writes only its own rows.  Of each key, the
+    rows of the latest run that has it are current."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def append(self, df: DataFrame) -> int:
+        path = f"{self.root}/run={time.time_ns()}"
+        return write_counted(df, path, lambda d: d.write.mode("errorifexists").parquet(path))
+
+    def present(self) -> bool:
+        return exists(self.spark, self.root)
+
+    def history(self) -> DataFrame:
+        """Every run's rows, with `run`."""
+        return self.spark.read.parquet(self.root)
+
+    def read(self, keys: list[str]) -> DataFrame:
+        """The current rows."""
+        rows = self.history()
+        latest = rows.groupBy(*keys).agg(F.max("run").alias("run"))
+        return rows.join(latest, [*keys, "run"], "left_semi").drop("run")

@@ -38,22 +38,26 @@ def unpack_items(responses: DataFrame) -> DataFrame:
     exploded = responses.where(F.col("body").isNotNull()).select(
         "response_id", "kind", "requested_at", F.split("requested_ids", ",").alias("ids"), F.posexplode(items).alias("p", "item")
     )
-    parsed = F.from_json("item", ITEM_SCHEMA)
-    with_item = exploded.select(
-        "response_id",
-        "kind",
-        "requested_at",
-        (F.col("p") + 1).cast("int").alias("pos"),
-        F.try_element_at("ids", F.col("p") + 1).alias("requested_id"),
-        "item",
-        parsed.alias("doc"),
+    return with_status(
+        exploded.select(
+            "response_id",
+            "kind",
+            "requested_at",
+            (F.col("p") + 1).cast("int").alias("pos"),
+            F.try_element_at("ids", F.col("p") + 1).alias("requested_id"),
+            "item",
+        )
     )
+
+
+def with_status(items: DataFrame) -> DataFrame:
+    """Items with their parsed document (doc) and status: ok, error or null."""
     status = (
         F.when(F.col("item").isNull(), F.lit("null"))
         .when(F.col("doc.error").isNotNull(), F.lit("error"))
         .when(F.col("doc.id").isNotNull(), F.lit("ok"))
     )
-    return with_item.withColumn("status", status)
+    return items.withColumn("doc", F.from_json("item", ITEM_SCHEMA)).withColumn("status", status)
 
 
 def unpack_batch_response(spark: SparkSession, tables_dir: str) -> DataFrame:

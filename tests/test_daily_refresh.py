@@ -12,7 +12,8 @@ from chartloom.operators import fetch
 from chartloom.operators.loading import TABLES
 from chartloom.plans import jobs
 from chartloom.plans.layout import Layout
-from chartloom.plans.sinks import VersionedTable
+from chartloom.plans.sinks import RunTable, VersionedTable
+from chartloom.sources.tables import RAW_TABLES
 
 
 def _tables(spark, tables_dir):
@@ -23,14 +24,33 @@ def _tables(spark, tables_dir):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_rerunning_a_date_changes_nothing(spark, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    first = {r["table"]: r["rows"] for r in jobs.daily_refresh(spark, tables).collect()}
+    run = jobs.daily_refresh(spark, tables).collect()
+    first = {r["table"]: r["rows"] for r in run}
     before = _tables(spark, tables)
-    second = {r["table"]: r["rows"] for r in jobs.daily_refresh(spark, tables).collect()}
+    second = {r["table"]: r["rows"] for r in jobs.daily_refresh(spark, tables, run[0]["run_date"]).collect()}
     assert first == second and set(first) == set(TABLES)
     assert _tables(spark, tables) == before
     assert first["track_chart"] > 0 and first["track"] > 0
 
 
+def test_landed_documents_and_successive_days(spark):
+    """The first refresh holds every landed document; calls without a date go on from
+    the day after the last."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    days = sorted({r[0] for r in spark.read.parquet(f"{tables}/chart_lines.parquet").select(F.split("file_path", "/")[1]).collect()})
+    ran = [str(jobs.daily_refresh(spark, tables).first()["run_date"])]
+    held = _tables(spark, tables)
+    for name in ("track", "album", "artist", "track_artist", "information", "tags"):
+        numbered = int(TABLES[name].numbered)
+        loaded = {tuple(r)[numbered:] for r in getattr(jobs, f"load_{name}")(spark, tables).collect()}
+        assert loaded and loaded <= {r[numbered:] for r in held[name]}, name
+    ran.append(str(jobs.daily_refresh(spark, tables).first()["run_date"]))
+    assert ran == days[:2]
+
+
 def test_new_documents_reach_the_tables(spark):
     """Tracks known only from recorded answers and saved pages are loaded."""
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -74,5 +94,5 @@ def test_limited_runs_keep_each_others_documents(spark):
     layout, held = Layout.of(spark, source), []
     for half in halves:
         jobs.scrape_info_documents(spark, source, spark.createDataFrame([(t,) for t in half], "track_id string"))
-        held.append({r["object_key"] for r in VersionedTable(spark, layout.raw("information")).read().collect()})
+        held.append({r["object_key"] for r in RunTable(spark, layout.raw("information")).read(["object_key"]).collect()})
     assert held[0] < held[1]

@@ -1,10 +1,16 @@
 """Fetch planning: shards, batches, a fetcher run in tasks, retries."""
 
+import datetime as dt
 import json
+import os
+import tempfile
 
 from pyspark.sql import functions as F
 
 from chartloom.operators import fetch
+from chartloom.plans import jobs
+from chartloom.plans.layout import Layout
+from chartloom.plans.sinks import RunTable
 
 
 def ids_frame(spark, n):
@@ -64,13 +70,42 @@ def test_items_pair_by_position_and_latest_answer_wins(spark):
 
 
 def test_retries_are_bounded(spark, sf01):
-    from chartloom.plans import jobs
-    from chartloom.plans.layout import Layout
-    from chartloom.plans.sinks import VersionedTable
-
-    failed = jobs.catalogue_fetch(spark, sf01, max_attempts=1).where(F.col("status").isin("error", "null")).count()
-    layout = Layout.of(spark, sf01)
-    assert VersionedTable(spark, layout.state("retry")).read().count() == 0
-    assert VersionedTable(spark, layout.state("given_up")).read().count() == failed > 0
-    jobs.catalogue_fetch(spark, sf01, max_attempts=10)
-    assert VersionedTable(spark, layout.state("retry")).read().count() == failed
+    failed = jobs.catalogue_fetch(spark, sf01).where(F.col("status").isin("error", "null")).count()
+    assert jobs.retry_ids(spark, sf01, max_attempts=1).where("NOT retry").count() == failed > 0
+    assert jobs.retry_ids(spark, sf01, max_attempts=10).where("retry").count() == failed
+
+
+def test_a_callers_fetcher(spark):
+    """Documents come from the caller's function, in requests of at most 20 ids of one
+    kind.  A repeated run asks nothing again; a later cycle asks again for what failed,
+    until it has failed three times."""
+    tables, calls = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = [(f"charts/2024-03-01/regional-aa-daily-2024-03-01.csv", i, f"music:track:t{i:02d}") for i in range(45)]
+    spark.createDataFrame(lines, "file_path string, line_no int, uri string").write.parquet(f"{tables}/chart_lines.parquet")
+    keys = [("raw/catalogue/tracks/t00.json", 1, dt.datetime(2024, 2, 1)), ("raw/catalogue/artists/a1.json", 1, dt.datetime(2024, 2, 1))]
+    spark.createDataFrame(keys, "object_key string, size long, last_modified timestamp_ntz").write.parquet(f"{tables}/object_keys.parquet")
+
+    def fetcher(kind, ids):
+        # Made-up documents standing in for a catalogue service; each call leaves a file.
+        with tempfile.NamedTemporaryFile("w", dir=calls, delete=False) as note:
+            note.write(f"{kind} {len(ids)} {'t07' in ids}")
+        extra = {"album": {"id": "b1"}, "artists": [{"id": f"a{n}"} for n in range(25)]} if kind == "tracks" else {}
+        return [None if i == "t07" else json.dumps({"id": i, "name": i.upper(), **extra}) for i in ids]
+
+    def noted():
+        return sorted(open(os.path.join(calls, name)).read() for name in os.listdir(calls))
+
+    got = {(r["kind"], r["requested_id"]): r for r in jobs.catalogue_fetch(spark, tables, fetch=fetcher).collect()}
+    first = noted()
+    assert len(got) == 44 + 1 + 24 and ("track", "t00") not in got and ("artist", "a1") not in got
+    assert got["track", "t07"]["status"] == "null" and got["album", "b1"]["name"] == "B1"
+    assert {c.split()[0] for c in first} == {"tracks", "albums", "artists"} and max(int(c.split()[1]) for c in first) <= 20
+    assert len(jobs.catalogue_fetch(spark, tables, fetch=fetcher).collect()) == len(got) and noted() == first
+    asked = []
+    for day in ("2024-03-02", "2024-03-03", "2024-03-04"):
+        before = sum("True" in c for c in noted())
+        jobs.fetch_documents(spark, tables, fetch=fetcher, cycle=day)
+        asked.append(sum("True" in c for c in noted()) - before)
+    assert asked == [1, 1, 0]
+    landed = RunTable(spark, Layout.of(spark, tables).raw("catalogue_fetched")).read(["object_key"])
+    assert landed.count() == 68 and landed.where("object_key = 'raw/catalogue/tracks/t01.json'").count() == 1
