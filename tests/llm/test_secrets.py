@@ -1,8 +1,9 @@
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
-from chartloom.llm.secrets import common_words, confirm, findings
+from chartloom.llm.secrets import common_words, confirm, findings, fit
 
 
 def made_up(n):
@@ -42,3 +43,30 @@ def test_every_value_of_a_word(spark):
     near = {r["candidate"]: r["near"] for r in found}
     assert near["hunter"] == ["bob", "password", "x.test/reports/2024/summary?key=Zm9vYmFyMTIzNDU2Nzg5MA==&pin=77"]
     assert near["bob"] == ["log", "user", "password"]
+
+
+def test_secrets_of_unlabelled_documents(spark):
+    """Labels say which values were put in as secrets, whatever stands around them.
+    The scan finds nine tenths of those in other documents, with few false ones, and
+    agrees with the forest's verdict on every single finding."""
+    pick, rows, planted = random.Random(3), [], {}
+    common = ["report", "order", "please", "Meeting", "notes", "for", "the", "team"]
+    for n in range(400):
+        key = hashlib.sha1(str(n).encode()).hexdigest()[: pick.choice([20, 32, 40])].replace("a", "Q").replace("b", "x")
+        form = pick.choice(['password: {}', 'api_key="{}"', "export SECRET={}", '{{"auth":"{}"}}', "use {} to log in"])
+        words = pick.choices(common, k=12) + [str(pick.randrange(10**6)), f"item-{n}"]
+        pick.shuffle(words)
+        if n % 2:
+            words.insert(pick.randrange(12), form.format(key))
+            planted[n] = key
+        rows.append((n, " ".join(words), f"src{n % 3}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, path string")
+    secrets = spark.createDataFrame(list(planted.items()), "doc_id long, secret string")
+    found = findings(docs).join(secrets, "doc_id", "left").withColumn("is_secret", F.coalesce(F.col("candidate") == F.col("secret"), F.lit(False))).drop("secret")
+    model = fit(found.where("doc_id % 4 < 2"), common_words(docs, 20))
+    others = docs.where("doc_id % 4 >= 2")
+    got = {(r["doc_id"], r["place"], r["part"], r["candidate"]) for r in model.secrets(others).collect()}
+    hidden = {(n, key) for n, key in planted.items() if n % 4 >= 2}
+    assert len(hidden & {(r[0], r[3]) for r in got}) >= 0.9 * len(hidden) and len(got) <= 1.1 * len(hidden)
+    judged = model.judge(findings(others)).where("is_secret").collect()
+    assert got == {(r["doc_id"], r["place"], r["part"], r["candidate"]) for r in judged}
