@@ -13,8 +13,8 @@ import argparse
 import inspect
 import sys
 
-from chartloom.operators import analytics, catalogue, charts, fansite, fetch, history, links, pages, quality, reports
-from chartloom.plans import jobs
+from chartloom.operators import analytics, catalogue, charts, fansite, fetch, history, links, movement, pages, profile, quality, similarity
+from chartloom.plans import backfill, checks, dashboard, jobs, repair, reviews
 from chartloom.sources import api, catalogue as catalogue_source, charts as chart_source, fansite as fansite_source, objects
 from chartloom.streaming import charts as chart_stream, reviews as review_stream
 
@@ -25,9 +25,9 @@ JOBS = {
         analytics.top_artists, analytics.genre_stream_share, analytics.genre_share_by_region, analytics.label_share,
         history.chart_entries, history.artist_region_reach, history.rank_trajectory, history.tag_trends, quality.catalogue_gaps,
         catalogue.catalogue_versions, catalogue.flatten_track, catalogue.flatten_album, catalogue.flatten_artist,
-        catalogue.track_artist_bridge, catalogue.referenced_ids, charts.typed_load_filter, charts.late_chart_files,
-        reports.run_counts, fansite.flatten_reviews, fansite.track_information, fansite.track_tags,
-        fetch.new_track_ids, fetch.merge_new_ids, fetch.shard_rows, fetch.batch_ids, fetch.route_error_items,
+        catalogue.track_artist_bridge, catalogue.referenced_ids, checks.typed_load_filter, charts.late_chart_files,
+        checks.run_counts, fansite.flatten_reviews, fansite.track_information, fansite.track_tags,
+        fetch.new_track_ids, fetch.merge_new_ids, fetch.shard_rows, fetch.batch_ids, checks.route_error_items,
         links.track_artist_names, links.linked_track_names, links.linked_artist_names, links.linked_track_ids,
         links.restrict_to_new_tracks, links.one_artist_per_track, links.track_urls, links.latest_review_per_track,
         links.review_watermark_join, links.review_refresh_urls, pages.extract_track_page, pages.extract_introduction,
@@ -38,6 +38,9 @@ JOBS = {
         jobs.fansite_transform, jobs.scrape_info_documents, jobs.scrape_review_documents, jobs.upsert_review_docs,
         jobs.load_track, jobs.load_album, jobs.load_artist, jobs.load_track_artist, jobs.load_track_chart,
         jobs.load_information, jobs.load_tags, jobs.load_reviews, jobs.read_staged, jobs.daily_refresh,
+        similarity.region_similarity, similarity.artist_collaborations, movement.rising_tracks, movement.weekly_charts,
+        quality.chart_file_gaps, profile.release_age_streams, dashboard.track_profile,
+        backfill.backfill_cycles, repair.repair_uploads, reviews.append_newer_reviews,
         chart_stream.incremental_chart_ingest, chart_stream.streaming_streams_by_region, review_stream.streaming_review_extract,
     )
 }

@@ -39,6 +39,7 @@ log = logging.getLogger("chartloom")
 
 CATALOGUE_ENTITIES = ("track", "album", "artist", "track_artist", "track_chart")
 FANSITE_ENTITIES = ("information", "tags", "reviews")
+REVIEW_BUCKETS = 64
 
 
 def _entity_counts(parts: dict[str, DataFrame]) -> DataFrame:
@@ -178,11 +179,12 @@ def retry_ids(spark: SparkSession, tables_dir: str, max_attempts: int = 3) -> Da
 
 def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the documents of newly fetched ids unchanged, keyed by
-    requested id and run date; a rerun of a date replaces only that date."""
+    requested id and run date; a rerun of a date replaces only that date.  Ids
+    answered with an error or nothing count as failed."""
     layout = Layout.of(spark, tables_dir)
     rows = fetch_ops.land_raw_rows(spark, tables_dir)
     written = write_dated_parquet(rows, layout.raw("catalogue_landed"), "run_date")
-    failed = rows.where(F.col("payload").isNull()).count()
+    failed = fetch_ops.route_error_items_of(api_responses(spark, tables_dir)).count()
     log.info("land_raw: %s documents landed, %d failed", written, failed)
     return rows
 
@@ -335,8 +337,8 @@ def stage_fansite(
     spark: SparkSession, tables_dir: str, entities=FANSITE_ENTITIES, run_dates=None, scraped: DataFrame | None = None, layout: Layout | None = None
 ) -> dict[str, DataFrame]:
     """Information and tag CSVs per run date (replacing only those dates),
-    and one review CSV set per track holding its latest document's rows
-    (replacing that track's earlier file).  `run_dates` limits the work to
+    and the review rows of every track's latest document, each track in one of
+    `REVIEW_BUCKETS` folders.  `run_dates` limits information and tags to
     documents landed on those dates; `scraped` adds information documents that
     a run has just landed."""
     layout = layout or Layout.of(spark, tables_dir)
@@ -356,8 +358,9 @@ def stage_fansite(
         write_dated_csv(parts["tags"].select(*TABLES["tags"].columns, "run_date"), layout.staged("tags"), "run_date", complete)
     if "reviews" in entities:
         parts["reviews"] = fan_ops.review_rows(docs)
-        latest = fan_ops.staged_review_rows(docs).select(*TABLES["reviews"].columns).withColumn("track", F.col("track_id"))
-        write_dated_csv(latest, layout.staged("reviews"), "track", complete)
+        latest = fan_ops.staged_review_rows(review_docs(spark, tables_dir)).select(*TABLES["reviews"].columns)
+        bucket = F.pmod(F.xxhash64("track_id"), F.lit(REVIEW_BUCKETS)).alias("bucket")
+        write_dated_csv(latest.select("*", bucket), layout.staged("reviews"), "bucket", complete=True)
     return parts
 
 
