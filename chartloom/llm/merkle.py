@@ -9,6 +9,7 @@ the next one starts, and rows are numbered across partitions, so a source may ho
 any part of all rows.
 
 H is the SHA-256 of its inputs joined, as lower-case hex; digests go in as hex text.
+Inside trees and proofs digests are bytes, half as long.
 
 Defined cases: every row is a leaf, repeated rows too; null values have a mark of
 their own and differ from empty text; null sources and ids come first; a lone leaf is
@@ -24,7 +25,7 @@ from chartloom.llm.frames import run_folder, stored
 from chartloom.operators.loading import number_rows
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-STEPS = "array<struct<left string, right string>>"
+STEPS = "array<struct<left binary, right binary>>"
 
 
 def leaf(*fields: str) -> Column:
@@ -33,14 +34,19 @@ def leaf(*fields: str) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]), 256)
 
 
+def _text(digests: Column) -> Column:
+    """Digests, one or several in a row, as hex text."""
+    return F.lower(F.hex(digests))
+
+
 def proof_digest(proof: Column) -> Column:
     """H of all siblings from the leaf to the root, left to right on each level."""
-    return F.sha2(F.array_join(F.transform(proof, lambda s: F.concat(s["left"], s["right"])), ""), 256)
+    return F.sha2(F.array_join(F.transform(proof, lambda s: _text(F.concat(s["left"], s["right"]))), ""), 256)
 
 
 def folded(leaf: Column, proof: Column) -> Column:
     """The root that a leaf's digest and its siblings give."""
-    return F.aggregate(proof, leaf, lambda node, s: F.sha2(F.concat(s["left"], node, s["right"]), 256))
+    return F.aggregate(proof, leaf, lambda node, s: F.sha2(F.concat(_text(s["left"]), node, _text(s["right"])), 256))
 
 
 def _level(nodes: DataFrame, fan_out: int) -> DataFrame:
@@ -53,8 +59,9 @@ def _level(nodes: DataFrame, fan_out: int) -> DataFrame:
         at = F.col("place") - slot + (slot + k) % fan_out
         found = found.withColumn("_at", at).join(other, ["tree", "_at"], "left").drop("_at")
     # The k-th neighbour of slot s wraps round to the left side from k = fan_out - s on.
-    left = F.concat(*[F.when(slot + k >= fan_out, F.coalesce(f"_{k}", F.lit(""))).otherwise("") for k in range(1, fan_out)])
-    right = F.concat(*[F.when(slot + k < fan_out, F.coalesce(f"_{k}", F.lit(""))).otherwise("") for k in range(1, fan_out)])
+    none = F.lit(b"")
+    left = F.concat(*[F.when(slot + k >= fan_out, F.coalesce(f"_{k}", none)).otherwise(none) for k in range(1, fan_out)])
+    right = F.concat(*[F.when(slot + k < fan_out, F.coalesce(f"_{k}", none)).otherwise(none) for k in range(1, fan_out)])
     return found.select("tree", "place", "size", "digest", left.alias("left"), right.alias("right"))
 
 
@@ -69,7 +76,7 @@ def _grow(leaves: DataFrame, fan_out: int, work: str) -> tuple[list[DataFrame],
             "tree",
             (F.col("place") / fan_out).cast("long").alias("place"),
             F.ceil(F.col("size") / fan_out).alias("size"),
-            F.sha2(F.concat("digest", "right"), 256).alias("digest"),
+            F.unhex(F.sha2(_text(F.concat("digest", "right")), 256)).alias("digest"),
         )
         levels.append(level)
         roots, nodes = roots.unionByName(parents.where("size = 1")), parents.where("size > 1")
@@ -77,27 +84,25 @@ def _grow(leaves: DataFrame, fan_out: int, work: str) -> tuple[list[DataFrame],
     return levels, roots.select("tree", "digest")
 
 
-def _proofs(levels: list[DataFrame], fan_out: int) -> DataFrame | None:
-    """Steps from each leaf to its tree's root (tree, place, proof), put together from
-    the top down, so that what many leaves share is joined once for each of its nodes."""
-    above = None
-    for level in reversed(levels):
-        own = F.array(F.struct("left", "right"))
-        if above is None:
-            above = level.select("tree", "place", own.alias("proof"))
-            continue
-        parents = above.select("tree", F.col("place").alias("_up"), F.col("proof").alias("_rest"))
-        joined = level.withColumn("_up", (F.col("place") / fan_out).cast("long")).join(parents, ["tree", "_up"], "left")
-        above = joined.select("tree", "place", F.concat(own, F.coalesce("_rest", F.array().cast(STEPS))).alias("proof"))
-    return above
-
-
 def _with_proofs(leaves: DataFrame, levels: list[DataFrame], fan_out: int, name: str) -> DataFrame:
-    proofs = _proofs(levels, fan_out)
-    if proofs is None:
-        return leaves.withColumn(name, F.array().cast(STEPS))
-    found = leaves.join(proofs, ["tree", "place"], "left")
-    return found.withColumn(name, F.coalesce("proof", F.array().cast(STEPS))).drop("proof")
+    """The leaves with the steps to their tree's root.  Steps are put together from the
+    top down, so what many leaves share is joined once for each of its nodes, and whole
+    proofs are not shuffled."""
+    none, own = F.array().cast(STEPS), F.array(F.struct("left", "right"))
+    if not levels:
+        return leaves.withColumn(name, none)
+    above = None
+    for height, level in reversed(list(enumerate(levels))):
+        rows = level.select("tree", "place", own.alias("_step"))
+        if height == 0:
+            rows = leaves.join(rows, ["tree", "place"], "left")
+        if above is not None:
+            parents = above.select("tree", F.col("place").alias("_up"), F.col("_steps").alias("_rest"))
+            rows = rows.withColumn("_up", (F.col("place") / fan_out).cast("long")).join(parents, ["tree", "_up"], "left").drop("_up")
+        else:
+            rows = rows.withColumn("_rest", none)
+        above = rows.withColumn("_steps", F.concat(F.coalesce("_step", none), F.coalesce("_rest", none))).drop("_step", "_rest")
+    return above.withColumnRenamed("_steps", name)
 
 
 def manifest(docs: DataFrame, fan_out: int = 3) -> DataFrame:
@@ -112,16 +117,16 @@ def manifest(docs: DataFrame, fan_out: int = 3) -> DataFrame:
     named = sources.select(F.col("source").alias("_source"), "tree", "size")
     leaves = rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     leaves = stored(leaves.withColumn("place", F.col("n") - F.col("tree")).drop("n"), f"{work}/leaves")
-    levels, subroots = _grow(leaves.select("tree", "place", "size", F.col("leaf").alias("digest")), fan_out, f"{work}/rows")
+    levels, subroots = _grow(leaves.select("tree", "place", "size", F.unhex("leaf").alias("digest")), fan_out, f"{work}/rows")
 
     # A tree's number is that of its first row, so trees ascend as their sources do.
     top = number_rows(subroots, ["tree"], "n").select(F.col("tree").alias("below"), F.col("digest").alias("subroot"), (F.col("n") - 1).alias("place"))
     top = stored(top.select("*", F.lit(sources.count()).cast("long").alias("size"), F.lit(0).cast("long").alias("tree")), f"{work}/top")
     upper, root = _grow(top.select("tree", "place", "size", F.col("subroot").alias("digest")), fan_out, f"{work}/sources-up")
-    ends = _with_proofs(top, upper, fan_out, "_up").join(root.select("tree", F.col("digest").alias("root")), "tree")
-    ends = stored(ends.select(F.col("below").alias("tree"), "subroot", "root", "_up"), f"{work}/ends")
+    ends = _with_proofs(top, upper, fan_out, "_higher").join(root.select("tree", F.col("digest").alias("root")), "tree")
+    ends = stored(ends.select(F.col("below").alias("tree"), _text(F.col("subroot")).alias("subroot"), _text(F.col("root")).alias("root"), "_higher"), f"{work}/ends")
     found = _with_proofs(leaves, levels, fan_out, "_own").join(ends, "tree")
-    return found.select("doc_id", "copy", "source", "leaf", "subroot", "root", F.concat("_own", "_up").alias("proof"))
+    return found.select("doc_id", "copy", "source", "leaf", "subroot", "root", F.concat("_own", "_higher").alias("proof"))
 
 
 def verify(docs: DataFrame, known: DataFrame) -> DataFrame:
