@@ -32,6 +32,7 @@ from chartloom.llm.words import ALPHANUMERIC, LOWER, row_slices, text_buffers
 BINS = 4096
 FULL_LENGTH = 200
 UNKNOWN = "und"
+SALTS = 64
 
 #: Lower-case letters and bytes of longer characters as they are, all other bytes as spaces
 _LETTERS = np.where(ALPHANUMERIC[LOWER], LOWER, ord(" ")).astype(np.uint8)
@@ -118,10 +119,12 @@ def fit(labelled: DataFrame, per_language: int = 400, centroids: int = 4, min_si
     spark = labelled.sparkSession
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.select("doc_id", "lang")
+    ids = labelled.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
     # Thin out large languages before ranking, to some three times the rows that are needed.
+    # The salt spreads a language's ids over many tasks.
     share = ids.groupBy("lang").agg((3 * per_language / F.count("*")).alias("share"))
-    thinned = ids.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= F.col("share") * (1 << 20))
+    share = share.select("lang", "share", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    thinned = ids.join(share, ["lang", "salt"]).where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) <= F.col("share") * (1 << 20))
     chosen = thinned.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     # At most per_language ids for each language.
     sample = labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])

@@ -18,6 +18,15 @@ def test_held_out_accuracy(spark):
     assert all(r["lang_pred"] == r["lang"] and not r["rejected"] and 0 < r["score"] <= 1 for r in tested)
 
 
+def test_one_common_language(spark):
+    pick = random.Random(3)
+    rows = [(i, text_in("aa", pick, 20), "aa") for i in range(3000)] + [(i, text_in("bb", pick, 20), "bb") for i in range(5000, 5030)]
+    model = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=100)
+    assert set(model.languages) == {"aa", "bb"}
+    tested = spark.createDataFrame([(text_in(lang, pick, 30), lang) for lang in ("aa", "bb") * 20], "text string, lang string")
+    assert all(r["lang"] == r["c"]["lang_pred"] for r in tested.select("lang", model.classify(F.col("text")).alias("c")).collect())
+
+
 def test_odd_texts(spark):
     pick = random.Random(2)
     rows = [(i, text_in("aa", pick, 40), "aa", "x") for i in range(20)]
