@@ -225,7 +225,7 @@ def pairs_across(rare: DataFrame) -> DataFrame:
 
 def links_across(pairs: DataFrame, groups: DataFrame, full: DataFrame, work: str) -> DataFrame:
     """Links (a, b) between components that some pair of candidates still holds apart."""
-    nodes = full.select("node").join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    nodes = full.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     nodes = stored(nodes, f"{work}/nodes")
     held = pairs.select("a", "b").distinct().join(nodes.toDF("a", "root_a"), "a").join(nodes.toDF("b", "root_b"), "b").where("root_a <> root_b")
     roots = held.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct()
@@ -246,7 +246,8 @@ def near_duplicates_of(docs: DataFrame, work: str) -> DataFrame:
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.join(involved.hint("shuffle_hash"), "doc_id", "left_semi")
-    full = stored(texts.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]), f"{work}/sets")
+    # A doc_id that repeats with other words has several sets; each of them may link it.
+    full = stored(texts.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(), f"{work}/sets")
 
     first = stored(confirmed(pairs.where(F.col("tree") < FIRST_TREES).select("a", "b").distinct(), full), f"{work}/links")
     groups = components(first, f"{work}/components")

@@ -87,6 +87,14 @@ def test_documents_keep_their_columns(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_keep_the_links_of_every_text(spark, scratch):
+    said = lambda name, edit: " ".join([f"{name}{k}" for k in range(60)] + [edit])
+    rows = [(1, said("a", "x")), (1, said("b", "x")), (1, said("c", "x")), (2, said("a", "y")), (3, said("b", "y")), (4, said("c", "y")), (5, "else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["component_id"]) for r in near_duplicates_of(docs, scratch).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 5)}
+
+
 def test_components_of_a_long_chain(spark, scratch):
     links = spark.createDataFrame([(k, k + 1) for k in range(3000) if k != 1000], "a long, b long").repartition(7)
     found = components(links, scratch).collect()
