@@ -7,8 +7,9 @@ nothing, a table over the pattern's last and first blocks selects patterns, and
 comparing word by word confirms an occurrence.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower
-case.  Patterns are searched in blocks of a bounded number, so a large benchmark
-needs more passes over a text, not more memory at once.
+case.  Patterns are searched in blocks of a bounded number, and what a block finds is
+written before the next one is built, so a large benchmark needs more passes over the
+texts, not more memory.
 
 Defined cases: a null text has no words; an item without words has no patterns;
 items with equal patterns all count; a null item_id counts as an empty one."""
@@ -16,13 +17,16 @@ items with equal patterns all count; a null item_id counts as an empty one."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.llm.frames import documents
+from chartloom.llm.exact_dedup import text_digest
+from chartloom.llm.frames import documents, run_folder, stored
 from chartloom.llm.words import ALPHANUMERIC, mix64, random_keys, split_words
 
 WINDOW = 13
@@ -115,9 +119,8 @@ def pattern_blocks(benchmark: DataFrame, at_once: int = PATTERNS_AT_ONCE) -> Ite
     yield tables()
 
 
-def occurrences(text: Column, spark: SparkSession, tables: list[PatternTable]) -> Column:
+def occurrences(text: Column, shared: Broadcast[list[PatternTable]]) -> Column:
     """Struct of n_words, the word ranges that patterns cover, and their items."""
-    shared = spark.sparkContext.broadcast(tables)
 
     @F.arrow_udf(_FOUND)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,40 +158,60 @@ _FOUND_TYPE = pa.struct(
 )
 
 
-def contamination(text: Column, benchmark: DataFrame) -> Column:
-    """Struct of n_words, n_hit (words inside an occurrence), items (sorted ids of
-    items with one) and contaminated: at least a twentieth of the words are hit."""
-    found = [occurrences(text, benchmark.sparkSession, tables) for tables in pattern_blocks(benchmark)]
-    spans = F.array_sort(F.concat(*[f["spans"] for f in found]))
+def contamination(docs: DataFrame, benchmark: DataFrame, work: str) -> DataFrame:
+    """One row per document (doc_id, text): doc_id, digest (of its text), n_words, n_hit
+    (words inside an occurrence), items (sorted ids of items with one) and
+    contaminated: at least a twentieth of the words are hit.  `work` takes what each
+    block of patterns finds."""
+    texts = docs.select("doc_id", text_digest(F.col("text")).alias("digest"), "text")
+    passes = []
+    for tables in pattern_blocks(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(tables)
+        found = texts.select("doc_id", "digest", occurrences(F.col("text"), shared).alias("found"))
+        passes.append(stored(found, f"{work}/patterns-{len(passes)}").select("doc_id", "digest", "found.*"))
+        shared.unpersist()
+    found, rest = passes[0], [p.where("size(items) > 0") for p in passes[1:]]
+    if rest:
+        # Repeated rows find the same, so a document has at most one entry for each block.
+        more = reduce(DataFrame.union, rest).groupBy("doc_id", "digest")
+        more = more.agg(F.flatten(F.collect_set("spans")).alias("more_spans"), F.flatten(F.collect_set("items")).alias("more_items"))
+        same = found["doc_id"].eqNullSafe(more["doc_id"]) & (found["digest"] == more["digest"])
+        joined = found.join(more, same, "left")
+        found = joined.select(
+            found["doc_id"],
+            found["digest"],
+            "n_words",
+            F.concat("spans", F.coalesce("more_spans", F.slice("spans", 1, 0))).alias("spans"),
+            F.concat("items", F.coalesce("more_items", F.slice("items", 1, 0))).alias("items"),
+        )
     zero = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("reach"))
 
     def cover(done: Column, span: Column) -> Column:
         new = F.greatest(span["stop"] - F.greatest(span["start"], done["reach"]), F.lit(0))
         return F.struct((done["hit"] + new).alias("hit"), F.greatest(done["reach"], span["stop"]).alias("reach"))
 
-    n_words, n_hit = found[0]["n_words"], F.aggregate(spans, zero, cover)["hit"]
-    return F.struct(
-        n_words.alias("n_words"),
-        n_hit.alias("n_hit"),
-        F.array_sort(F.array_distinct(F.concat(*[f["items"] for f in found]))).alias("items"),
-        ((n_hit > 0) & (20 * n_hit >= n_words)).alias("contaminated"),
-    )
+    n_hit = F.aggregate(F.array_sort("spans"), zero, cover)["hit"]
+    found = found.select("doc_id", "digest", "n_words", n_hit.alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"))
+    return found.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = documents(spark, tables_dir).select("doc_id", contamination(F.col("text"), benchmark).alias("found"))
+    found = contamination(documents(spark, tables_dir), benchmark, run_folder(spark, "decontaminate"))
     return found.select(
         "doc_id",
-        "found.n_words",
-        "found.n_hit",
-        F.size("found.items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
-        "found.contaminated",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with all their columns."""
-    return docs.where(~contamination(F.col("text"), benchmark)["contaminated"])
+    found = contamination(docs, benchmark, run_folder(docs.sparkSession, "decontaminate")).where("contaminated")
+    gone = found.select(F.col("doc_id").alias("_gone_id"), F.col("digest").alias("_gone_digest")).distinct()
+    same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (text_digest(docs["text"]) == gone["_gone_digest"])
+    return docs.join(gone, same, "left_anti")

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from chartloom.llm import decontaminate
-from chartloom.llm.decontaminate import F, contaminated_documents, contamination, drop_contaminated
+from chartloom.llm.decontaminate import contaminated_documents, contamination, drop_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -29,7 +29,7 @@ def brute_force(text, items):
 
 
 @pytest.mark.parametrize("at_once", [200_000, 7])
-def test_brute_force(spark, monkeypatch, at_once):
+def test_brute_force(spark, scratch, monkeypatch, at_once):
     monkeypatch.setattr(decontaminate.pattern_blocks, "__defaults__", (at_once,))
     pick = random.Random(3)
     said = lambda n: " ".join(pick.choice(["a", "B", "é", "7"]) for _ in range(n))
@@ -39,7 +39,7 @@ def test_brute_force(spark, monkeypatch, at_once):
     texts += [None, "", "x", "one two", "three", "ONE TWO;three " * 3, "y " * 300 + items[0][1].upper(), "z" * 100_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    got = docs.select("doc_id", contamination(F.col("text"), benchmark).alias("c")).select("doc_id", "c.*").collect()
+    got = contamination(docs, benchmark, scratch).collect()
     assert len(got) == len(texts)
     for row in got:
         want = brute_force(texts[row["doc_id"]], items)
@@ -50,6 +50,16 @@ def test_brute_force(spark, monkeypatch, at_once):
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_repeated_rows_and_ids(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate.pattern_blocks, "__defaults__", (1,))
+    benchmark = spark.createDataFrame([("1", "one two"), ("2", "six"), ("3", "two three")], "item_id string, text string")
+    rows = [(1, "one two three", "x"), (1, "one two three", "y"), (1, "clean", "z"), (None, "six", None), (None, None, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Items string")
+    kept = drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted(r["Items"] for r in kept.collect()) == ["n", "z"]
+
+
 def test_tables(spark, sf001):
     items = [(str(r["item_id"]), r["text"]) for r in spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).collect()]
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
