@@ -1,9 +1,11 @@
 """Exact de-duplication against a persistent index of text digests.
 
-The index is a Parquet table bucketed and sorted by digest.  A batch is reduced
-to one row per distinct digest, anti-joined with the index bucket by bucket
-(the index itself is never shuffled) and the digests not seen before are
-appended.  Texts are equal when they are identical; a null text counts as empty.
+The index is a Parquet table bucketed and sorted by digest.  New documents go in by
+steps of falling doc_id: each step is reduced to one row per distinct digest,
+anti-joined with the index bucket by bucket (the index itself is never shuffled) and
+the digests not seen before are appended.  So a large first load sorts only a part of
+its digests at a time, and the largest doc_id still keeps a text.  Texts are equal
+when they are identical; a null text counts as empty.
 
 Defined cases: of equal texts in a batch the row with the largest doc_id stays,
 unless an earlier batch already holds the text; then that earlier row stays.
@@ -59,17 +61,29 @@ class DigestIndex:
         fresh.write.insertInto(self.table)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex, work: str) -> DataFrame:
+def _steps(texts: DataFrame, steps: int) -> list[Column]:
+    """Conditions that cut the texts into parts of some equal size, by falling doc_id."""
+    shares = [k / steps for k in range(steps - 1, 0, -1)]
+    cuts = texts.agg(F.percentile_approx("doc_id", shares).alias("cuts")).first()["cuts"] if shares else None
+    doc_id, above, parts = F.col("doc_id"), F.lit(True), []
+    for cut in sorted(set(cuts or []), reverse=True):
+        parts.append(above & (doc_id > cut))
+        above = doc_id <= cut
+    return [*parts, above | doc_id.isNull()]
+
+
+def deduplicate(docs: DataFrame, index: DigestIndex, work: str, steps: int = 3) -> DataFrame:
     """One row per document of the batch (doc_id, text): doc_id, keep_id,
     group_size (equal texts in the batch), kept, digest, n_rows (rows that
     repeat this document).  New digests are in the index afterwards; running
     the same batch again gives the same result."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("digest"))
     texts = stored(texts.groupBy("doc_id", "digest").agg(F.count("*").alias("n_rows")), f"{work}/texts")
-    groups = texts.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    index.append_new(groups)
-    index.spark.catalog.refreshTable(index.table)
-    kept = stored(groups.drop("keep_id").join(index.rows(), "digest"), f"{work}/groups")
+    for part in _steps(texts, steps):
+        index.append_new(texts.where(part).groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+        index.spark.catalog.refreshTable(index.table)
+    groups = texts.groupBy("digest").agg(F.count("*").alias("group_size"))
+    kept = stored(groups.join(index.rows(), "digest"), f"{work}/groups")
     return texts.join(kept, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest", "n_rows"
     )

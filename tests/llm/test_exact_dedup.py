@@ -1,6 +1,7 @@
 import hashlib
 
 import duckdb
+import pytest
 
 from chartloom.llm import exact_dedup
 from chartloom.llm.exact_dedup import DigestIndex, deduplicate, drop_exact_duplicates
@@ -10,11 +11,12 @@ def rows_of(df):
     return sorted(((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in df.collect()), key=str)
 
 
-def test_largest_id_stays(spark, scratch):
+@pytest.mark.parametrize("steps", [1, 3, 10])
+def test_largest_id_stays(spark, scratch, steps):
     docs = spark.createDataFrame(
         [(1, "a"), (2, "a"), (2, "a"), (3, None), (4, ""), (5, "A"), (None, "a"), (6, "x" * 300_000)], "doc_id long, text string"
     )
-    got = rows_of(deduplicate(docs, DigestIndex(spark, f"{scratch}/index", 4), scratch))
+    got = rows_of(deduplicate(docs, DigestIndex(spark, f"{scratch}/index", 4), scratch, steps))
     assert got == sorted(
         [(1, 2, 3, False), (2, 2, 3, True), (None, 2, 3, False), (3, 4, 2, False), (4, 4, 2, True), (5, 5, 1, True), (6, 6, 1, True)], key=str
     )
