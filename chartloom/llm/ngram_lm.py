@@ -47,7 +47,7 @@ END = 0
 HASH_BITS = 62
 SHARD_TOKENS = 1 << 22  # training tokens for each shard
 SLICE_BYTES = 2 << 20
-PRIOR = 300.0  # m above
+PRIOR = 30.0  # m above
 _STEP = 15 / 65535  # log10 probabilities from 0 to -15
 _PLACE = (1 << 32) - 1  # bits of an address that say where in its shard
 _COUNTS = 3  # place of the counts among a shard's arrays
