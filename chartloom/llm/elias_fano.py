@@ -58,17 +58,28 @@ class EliasFano:
         word = np.searchsorted(before, k, "right") - 1
         data = self.high_bytes[word]
         data = ~data if zero else data
-        ends = np.cumsum(np.bitwise_count(data), axis=1, dtype=np.int64)
+        ends = np.cumsum(np.bitwise_count(data), axis=1, dtype=np.uint8)
         k = k - before[word]
         byte = (ends <= k[:, None]).sum(axis=1)
         row = np.arange(len(k))
-        k = k - np.where(byte > 0, ends[row, byte - 1], 0)
+        k = k - np.where(byte > 0, ends[row, byte - 1], 0).astype(np.int64)
         return word * 64 + byte * 8 + _PLACES[data[row, byte], k]
 
     def get(self, at: np.ndarray) -> np.ndarray:
         """The values at these places."""
         return (self._select(at, False) - at).astype(np.uint64) << np.uint64(self.low_bits) | self._low(at)
 
+    def get_pairs(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at these places and at the next ones."""
+        place = self._select(at, False)
+        # The next set bit is mostly in the same 64-bit word.
+        rest = self.high[place >> 6] >> (place & 63).astype(np.uint64) >> np.uint64(1)
+        after = place + 1 + np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1))
+        far = np.flatnonzero(rest == 0)
+        after[far] = self._select(at[far] + 1, False)
+        first, second = ((p - k).astype(np.uint64) << np.uint64(self.low_bits) | self._low(k) for p, k in ((place, at), (after, at + 1)))
+        return first, second
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """Place of each value, or -1."""
         if not self.n or not len(values):

@@ -46,7 +46,7 @@ from chartloom.llm.words import NOT_SPACE, split_words
 END = 0
 HASH_BITS = 62
 SHARD_TOKENS = 1 << 22  # training tokens for each shard
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 PRIOR = 30.0  # m above
 _STEP = 15 / 65535  # log10 probabilities from 0 to -15
 _PLACE = (1 << 32) - 1  # bits of an address that say where in its shard
@@ -85,7 +85,8 @@ def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def _parts(shard: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, np.ndarray, tuple[np.ndarray, ...]]]:
     """Places and values of each shard's rows, without those of shard -1."""
-    order = np.argsort(shard.astype(np.int32), kind="stable")
+    # Small integers are sorted in linear time.
+    order = np.argsort(shard.astype(np.int16 if shard.max(initial=0) < 1 << 15 else np.int64), kind="stable")
     shard = shard[order]
     starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(shard) else []
     for a, b in zip(starts, [*starts[1:], len(shard)]):
@@ -178,11 +179,15 @@ class NgramModel:
                 continue
             meta, low, high, _, ones, following, quantised = _level(self.folder, f"{level}-{shard}")
             pointer = _sequence([meta, low, high, ones])
-            own, which = np.unique(context, return_inverse=True)
-            found = search(lambda k: following[k], word, pointer.get(own)[which].astype(np.int64), pointer.get(own + 1)[which].astype(np.int64))
-            known = found >= 0
-            out[at[known]] = shard << 32 | found[known]
-            chance[at[known]] = 10 ** (quantised[found[known]] * -_STEP)
+            keys, which = np.unique(context << 32 | word, return_inverse=True)
+            context, word = keys >> 32, keys & _PLACE
+            new = np.append(True, context[1:] != context[:-1])
+            own, of = context[new], np.cumsum(new) - 1
+            low, high = (p.astype(np.int64)[of] for p in pointer.get_pairs(own))
+            found = search(following.take, word.astype(np.uint32), low, high)
+            stored = np.where(found >= 0, 10 ** (quantised[found] * -_STEP), 0) if len(quantised) else 0 * found
+            out[at] = np.where(found >= 0, shard << 32 | found, -1)[which]
+            chance[at] = stored[which]
         return out, chance
 
     def chances(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,7 +216,7 @@ def _contexts(level: int, found: np.ndarray, address: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=4096)
 def _level(folder: str, name: str) -> list[np.ndarray]:
-    return map_arrays(folder, name)
+    return [np.asarray(a) for a in map_arrays(folder, name)]
 
 
 def _sequence(arrays: list[np.ndarray]) -> EliasFano:

@@ -19,6 +19,9 @@ def test_elias_fano(n, largest):
     values = np.unique(pick.integers(0, largest, n, dtype=np.uint64))
     sequence = EliasFano.build(values, largest)
     assert (sequence.get(np.arange(len(values))) == values).all()
+    if len(values) > 1:
+        first, second = sequence.get_pairs(np.arange(len(values) - 1))
+        assert (first == values[:-1]).all() and (second == values[1:]).all()
     asked = np.concatenate([values, pick.integers(0, largest, 500, dtype=np.uint64)])
     assert (sequence.find(asked) == np.where(np.isin(asked, values), np.searchsorted(values, asked), -1)).all()
 
