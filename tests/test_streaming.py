@@ -1,11 +1,13 @@
 """Streaming jobs: late arrivals and restarts give the batch result."""
 
+import glob
 import os
 
 import pandas as pd
 
 from chartloom.operators.analytics import streams_by_region
 from chartloom.plans.jobs import chart_daily_ingest
+from chartloom.session import checkpoint_dir
 from chartloom.streaming.charts import incremental_chart_ingest, streaming_streams_by_region
 from chartloom.streaming.reviews import streaming_review_extract
 from chartloom.operators.pages import scraped_reviews
@@ -68,3 +70,13 @@ def test_page_without_reviews_any_more(spark, sf001, scratch):
     later = first.assign(fetched_at=(first.fetched_at + pd.Timedelta(days=1)).astype("datetime64[us]"), html="<html><body></body></html>")
     later.to_parquet(os.path.join(folder, "part-1.parquet"), index=False)
     assert streaming_review_extract(spark, scratch).count() == 0
+
+
+def test_stream_keeps_no_copy_of_the_pages(spark, sf001, scratch):
+    def copies():
+        return set(glob.glob(os.path.join(checkpoint_dir(spark), "**", "rdd-*"), recursive=True))
+
+    _split_table(sf001, scratch, "fan_pages", "fetched_at")
+    before = copies()
+    assert streaming_review_extract(spark, scratch).count() > 0
+    assert copies() == before
